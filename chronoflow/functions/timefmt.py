@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The supported layouts, in the order they are listed for users.
@@ -61,7 +61,7 @@ def detect_layout(text: Column, layouts: Sequence[str] = LAYOUTS) -> Column:
     return expr
 
 
-def _field(text: Column, layouts: Sequence[str], name: str) -> Column:
+def _field(text: Column, style: Column, layouts: Sequence[str], name: str) -> Column:
     expr = None
     for layout in layouts:
         pos = layout_positions(layout)
@@ -70,14 +70,14 @@ def _field(text: Column, layouts: Sequence[str], name: str) -> Column:
             value = text.substr(start, length).cast("int")
         else:
             value = F.lit(_DEFAULTS[name])
-        cond = text.rlike(layout_regex(layout))
+        cond = style == F.lit(layout)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr
 
 
-def parse_fields(text: Column, layouts: Sequence[str] = LAYOUTS) -> Column:
-    """Struct ``(year, month, day, hour, minute, second)`` of a matching value with defaults filled in; null if no layout matches."""
-    return F.struct(*[_field(text, layouts, f).alias(_NAMES[f]) for f in _FIELDS])
+def parse_fields(text: Column, style: Column, layouts: Sequence[str] = LAYOUTS) -> Column:
+    """Struct ``(year, month, day, hour, minute, second)`` of a value whose layout is ``style``, defaults filled in."""
+    return F.struct(*[_field(text, style, layouts, f).alias(_NAMES[f]) for f in _FIELDS])
 
 
 def fields_valid(fields: Column) -> Column:
@@ -95,14 +95,18 @@ def fields_to_text(fields: Column) -> Column:
     return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *[fields[_NAMES[f]] for f in _FIELDS])
 
 
-def normalize_times(text: Column, layouts: Sequence[str] = LAYOUTS) -> Column:
-    """Struct of ``style`` (matched layout, null if none), ``is_valid`` and ``normalized`` canonical text."""
-    style = detect_layout(text, layouts)
-    fields = parse_fields(text, layouts)
-    valid = style.isNotNull() & fields_valid(fields)
-    valid = F.coalesce(valid, F.lit(False))
-    return F.struct(style.alias("style"), valid.alias("is_valid"),
-                    F.when(valid, fields_to_text(fields)).alias("normalized"))
+def normalize_times(df: DataFrame, text_col: str, layouts: Sequence[str] = LAYOUTS) -> DataFrame:
+    """Add ``style`` (matched layout, null if none), ``is_valid`` and ``normalized`` canonical text.
+
+    The layout is detected once into its own column; the fields are then cut
+    out by comparing that column, which keeps the expression tree small.
+    """
+    text = F.col(text_col)
+    out = df.withColumn("style", detect_layout(text, layouts))
+    out = out.withColumn("_fields", parse_fields(text, F.col("style"), layouts))
+    valid = F.coalesce(F.col("style").isNotNull() & fields_valid(F.col("_fields")), F.lit(False))
+    out = out.withColumn("is_valid", valid)
+    return out.withColumn("normalized", F.when(F.col("is_valid"), fields_to_text(F.col("_fields")))).drop("_fields")
 
 
 def render_in_layout(ts: Column, style: Column, layouts: Sequence[str] = LAYOUTS) -> Column:

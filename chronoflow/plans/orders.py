@@ -36,8 +36,7 @@ def order_window_max(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_times(df: DataFrame, text_col: str = "time_text") -> DataFrame:
-    n = normalize_times(F.col(text_col))
-    return df.withColumn("_n", n).select("*", "_n.style", "_n.is_valid", "_n.normalized").drop("_n")
+    return normalize_times(df, text_col)
 
 
 def normalize_order_times(spark: SparkSession, root: str) -> DataFrame:
