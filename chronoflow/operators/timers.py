@@ -45,39 +45,118 @@ def early_firing_counts(kept: DataFrame, key: str, ts_col: str, size_seconds: fl
                       cnt.alias("cnt"), (F.col("_tick") == F.col("_ws") + F.lit(size_us)).alias("is_final"))
 
 
-def _flush_buffers(size_us: int):
+def _many_groups(fn, keys: list[str], columns: list[str]):
+    """Run a per-group pandas function over every group of a batch in one call.
+
+    Calling pandas once per small group costs milliseconds of Arrow transfer
+    each; grouping by a hash bucket of the keys and splitting inside keeps the
+    transfer per task while the logic stays per group.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(g) for _, g in pdf.groupby(keys, sort=False)]
+        parts = [p for p in parts if len(p)]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({c: [] for c in columns})
+    return run
+
+
+def _segment_exits(size_us: int, seg_us: int):
+    """Per (key, segment): for each possible entry row, the end of the last buffer the chain opens inside it."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_t")
+        ts = pdf["_t"].to_numpy(dtype=np.int64)
+        seg = int(pdf["_seg"].iloc[0])
+        nxt = np.searchsorted(ts, ts + size_us, side="left")
+        last = np.arange(len(ts))
+        for i in range(len(ts) - 1, -1, -1):
+            if nxt[i] < len(ts):
+                last[i] = last[nxt[i]]
+        # A chain entering from the previous segment starts at the first row at or after an end that is
+        # below segment start + size, so only these rows can be entries.
+        limit = seg * seg_us + size_us
+        n_entries = min(len(ts), int(np.searchsorted(ts, limit, side="left")) + 1)
+        idx = np.arange(n_entries)
+        return pd.DataFrame({"_key": pdf["_key"].iloc[0], "_seg": seg, "_entry": ts[idx],
+                             "_exit": ts[last[idx]] + size_us})
+    return run
+
+
+def _choose_entries():
+    """Per key, walk the segments in order and pick where each one's chain starts."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_seg", "_entry"])
+        chosen_seg, chosen_entry = [], []
+        end = None
+        for seg, grp in pdf.groupby("_seg", sort=True):
+            entries = grp["_entry"].to_numpy(dtype=np.int64)
+            exits = grp["_exit"].to_numpy(dtype=np.int64)
+            i = 0 if end is None else int(np.searchsorted(entries, end, side="left"))
+            if i >= len(entries):
+                continue
+            chosen_seg.append(seg)
+            chosen_entry.append(entries[i])
+            end = exits[i]
+        return pd.DataFrame({"_key": pdf["_key"].iloc[0], "_seg": chosen_seg, "_entry": chosen_entry})
+    return run
+
+
+def _emit_buffers(size_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_t")
         ts = pdf["_t"].to_numpy(dtype=np.int64)
         n = pdf["_n"].to_numpy(dtype=np.int64)
+        home = pdf["_home"].to_numpy(dtype=bool)
         csum = np.concatenate([[0], np.cumsum(n)])
-        # Index of the first time at or after each buffer's end.
-        nxt = np.searchsorted(ts, ts + size_us, side="left")
+        i = int(np.searchsorted(ts, int(pdf["_entry"].iloc[0]), side="left"))
         starts, counts = [], []
-        i = 0
-        while i < len(ts):
-            j = nxt[i]
+        while i < len(ts) and home[i]:
+            j = int(np.searchsorted(ts, ts[i] + size_us, side="left"))
             starts.append(ts[i])
             counts.append(csum[j] - csum[i])
             i = j
-        key = pdf["_key"].iloc[0]
-        return pd.DataFrame({"_key": [key] * len(starts), "_start": starts, "cnt": counts})
+        return pd.DataFrame({"_key": pdf["_key"].iloc[0], "_start": starts, "cnt": counts})
     return run
 
 
-def buffer_and_flush(df: DataFrame, key: str, ts_col: str, size_seconds: float = 10) -> DataFrame:
+def buffer_and_flush(df: DataFrame, key: str, ts_col: str, size_seconds: float = 10,
+                     segment_seconds: float = 86_400) -> DataFrame:
     """Per key, a row opens a buffer ``[t, t + size)``; the first row at or after its end opens the next.
 
     Emits one row per buffer: key, buffer_start, buffer_end and its row count.
-    The chain of buffers is sequential per key, so the rows are first reduced
-    to distinct (key, time) counts with a partial aggregate; each key's list
-    of distinct times is then scanned once with a vectorised next-pointer.
-    The work per key is bounded by its distinct event times, not its rows.
+    The chain of buffers is sequential per key; to keep a hot key from
+    landing in one task, rows are reduced to distinct (key, time) counts and
+    cut into event-time segments:
+
+    1. per (key, segment), every row that a chain from the previous segment
+       could enter at gets the end of the last buffer its chain opens there;
+    2. per key, a walk over the small per-segment table picks the real entry
+       of every segment;
+    3. per (key, segment), the chain is replayed from that entry, with the
+       first ``size`` of the next segment attached so the last buffer's count
+       is complete.
+    Groups are hashed into buckets, so one task holds whole (key, segment)
+    groups but never a whole hot key; each group is bounded by the distinct
+    event times of one segment.
     """
     size_us = duration_micros(size_seconds)
+    seg_us = max(duration_micros(segment_seconds), size_us)
+    key_type = df.schema[key].dataType.simpleString()
+    n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
     distinct = df.groupBy(F.col(key).alias("_key"), F.unix_micros(F.col(ts_col)).alias("_t")).agg(
         F.count(F.lit(1)).alias("_n"))
-    buffers = distinct.groupBy("_key").applyInPandas(
-        _flush_buffers(size_us), f"_key {df.schema[key].dataType.simpleString()}, _start long, cnt long")
+    distinct = distinct.withColumn("_seg", F.floor(F.col("_t") / F.lit(seg_us)).cast("long"))
+    seg_bucket = F.pmod(F.xxhash64("_key", "_seg"), F.lit(n_buckets)).alias("_b")
+    exits = distinct.groupBy(seg_bucket).applyInPandas(
+        _many_groups(_segment_exits(size_us, seg_us), ["_key", "_seg"], ["_key", "_seg", "_entry", "_exit"]),
+        f"_key {key_type}, _seg long, _entry long, _exit long")
+    entries = exits.groupBy(F.pmod(F.xxhash64("_key"), F.lit(n_buckets)).alias("_b")).applyInPandas(
+        _many_groups(_choose_entries(), ["_key"], ["_key", "_seg", "_entry"]),
+        f"_key {key_type}, _seg long, _entry long")
+    home = distinct.withColumn("_home", F.lit(True))
+    tail = (distinct.where(F.col("_t") - F.col("_seg") * F.lit(seg_us) < F.lit(size_us))
+                    .withColumn("_seg", F.col("_seg") - 1).withColumn("_home", F.lit(False)))
+    rows = home.unionByName(tail).join(entries, ["_key", "_seg"], "inner")
+    buffers = rows.groupBy(seg_bucket).applyInPandas(
+        _many_groups(_emit_buffers(size_us), ["_key", "_seg"], ["_key", "_start", "cnt"]),
+        f"_key {key_type}, _start long, cnt long")
     return buffers.select(F.col("_key").alias(key), micros_to_ts(F.col("_start")).alias("buffer_start"),
                           micros_to_ts(F.col("_start") + F.lit(size_us)).alias("buffer_end"), "cnt")

@@ -187,3 +187,22 @@ def test_window_join_multiplies_duplicates(spark):
     right_rows = [("a", at(2))] * 3 + [(k, at(t)) for k, t in zip("bcd", (3, 4, 5)) for _ in range(2)]
     right = spark.createDataFrame(right_rows, "rk string, rts timestamp")
     assert window_join(left, right, "k", "rk", "lts", "rts", 10).count() == 9
+
+
+def test_buffer_and_flush_across_segments(spark):
+    import random
+
+    rnd = random.Random(7)
+    times = sorted(rnd.choice(range(0, 400)) for _ in range(300))
+    df = ticks_df(spark, times)
+    got = [(r.buffer_start, r.cnt) for r in
+           buffer_and_flush(df, "key", "ts", 10, segment_seconds=37).orderBy("buffer_start").collect()]
+    want, i = [], 0
+    while i < len(times):
+        s = times[i]
+        j = i
+        while j < len(times) and times[j] < s + 10:
+            j += 1
+        want.append((at(s).replace(tzinfo=None), j - i))
+        i = j
+    assert got == want
