@@ -206,3 +206,19 @@ def test_buffer_and_flush_across_segments(spark):
         want.append((at(s).replace(tzinfo=None), j - i))
         i = j
     assert got == want
+
+
+def test_count_changelog_on_sensor_literals(spark):
+    from chronoflow.operators.changelog import count_changelog
+
+    # Sensor ids and times made up for the test, with 3, 2, 2, 1, 2, 1, 1 readings.
+    readings = [("sensor_1", 10), ("sensor_2", 20), ("sensor_1", 30), ("sensor_3", 40), ("sensor_4", 50),
+                ("sensor_2", 60), ("sensor_5", 70), ("sensor_3", 80), ("sensor_6", 90), ("sensor_5", 100),
+                ("sensor_7", 110), ("sensor_1", 120)]
+    df = spark.createDataFrame([(t, s) for s, t in readings], "seq long, id string")
+    log = count_changelog(df, "id", "seq", rows_per_bucket=2).collect()
+    assert sum(r.is_add for r in log) == 12 and sum(not r.is_add for r in log) == 5
+    final = {}
+    for r in log:
+        final[r.id] = final.get(r.id, 0) + (r.cnt if r.is_add else -r.cnt)
+    assert sorted(final.values(), reverse=True) == [3, 2, 2, 2, 1, 1, 1]
