@@ -38,12 +38,14 @@ def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 500_000)
     """A bucket column of contiguous ``order_col`` ranges of about ``rows_per_bucket`` rows.
 
     Runs one small aggregate (min, max, count) to size the ranges; returns the
-    bucket expression and the number of buckets.
+    bucket expression and the number of buckets.  There are at least as many
+    buckets as shuffle partitions, so small inputs still use every core.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if not n or lo is None:
         return F.lit(0).cast("long"), 1
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(1, min(n, max(floor, math.ceil(n / rows_per_bucket))))
     width = max(1, math.ceil((hi - lo + 1) / n_buckets))
     bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
     return bucket, n_buckets
