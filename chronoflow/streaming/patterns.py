@@ -1,0 +1,89 @@
+"""Pattern alerts on a stream, with the same answers as the batch form.
+
+Rows of a key must be matched in event-time order, but they arrive out of
+order and in micro-batches.  Each micro-batch is handled with the batch
+detector over the rows that can still take part in a match:
+
+* the watermark is the largest event time seen so far minus the allowed
+  disorder; new rows behind the previous watermark are late and go to a late
+  output;
+* a candidate that starts at time ``s`` only involves rows before
+  ``s + within``, so every candidate starting before ``watermark - within``
+  is final and is emitted once;
+* rows from ``watermark - within`` on (plus the last ``lookback`` rows of
+  each key before that, for patterns that compare with the previous row) are
+  kept as pending state for the next batch.
+
+State is a Parquet folder per batch id, so a replayed batch reads the same
+state and rewrites the same outputs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chronoflow.operators.windows import duration_micros
+
+
+def _latest_state(spark, state: str, batch_id: int, schema):
+    try:
+        meta = spark.read.parquet(f"{state}/meta").where(F.col("batch") < batch_id)
+        last = meta.agg(F.max("batch").alias("b")).first().b
+    except Exception:
+        # No batch has completed yet.
+        last = None
+    if last is None:
+        return spark.createDataFrame([], schema), None, None
+    m = spark.read.parquet(f"{state}/meta").where(F.col("batch") == last).first()
+    pending = spark.read.schema(schema).parquet(f"{state}/pending/batch={last}")
+    return pending, m.max_us, m.cut_us
+
+
+def pattern_stream(stream: DataFrame, detect: Callable[[DataFrame], DataFrame], key: str, ts_col: str,
+                   seq_col: str, within_seconds: float, delay_seconds: float, output: str, state: str,
+                   checkpoint: str, lookback: int = 0, available_now: bool = True):
+    """Start a query that writes the final matches of ``detect`` under ``output/batch=<id>``.
+
+    ``detect`` is the batch detector (rows -> matches with ``first_seq``).
+    """
+    within_us, delay_us = duration_micros(within_seconds), duration_micros(delay_seconds)
+    schema = stream.schema
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pending, prev_max, prev_cut = _latest_state(spark, state, batch_id, schema)
+        us = F.unix_micros(F.col(ts_col))
+        prev_wm = None if prev_max is None else prev_max - delay_us
+        late = batch.where(us < F.lit(prev_wm)) if prev_wm is not None else batch.limit(0)
+        fresh = batch.where(us >= F.lit(prev_wm)) if prev_wm is not None else batch
+        late.write.mode("overwrite").parquet(f"{output}_late/batch={batch_id}")
+        rows = pending.unionByName(fresh).persist()
+        batch_max = rows.agg(F.max(us).alias("m")).first().m
+        max_us = max([v for v in (prev_max, batch_max) if v is not None], default=None)
+        cut = None if max_us is None else max_us - delay_us - within_us
+        matches = detect(rows)
+        starts = rows.where(us < F.lit(cut)) if cut is not None else rows.limit(0)
+        if prev_cut is not None:
+            starts = starts.where(us >= F.lit(prev_cut))
+        final = matches.join(starts.select(F.col(seq_col).alias("first_seq")), "first_seq", "left_semi") \
+            .select(*matches.columns)
+        final.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        if cut is not None:
+            keep = rows.where(us >= F.lit(cut))
+            if lookback:
+                before = rows.where(us < F.lit(cut))
+                rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(ts_col), F.desc(seq_col)))
+                keep = keep.unionByName(before.withColumn("_r", rank).where(F.col("_r") <= lookback).drop("_r"))
+        else:
+            keep = rows
+        keep.write.mode("overwrite").parquet(f"{state}/pending/batch={batch_id}")
+        spark.createDataFrame([(batch_id, max_us, cut)], "batch long, max_us long, cut_us long") \
+            .write.mode("overwrite").parquet(f"{state}/meta/b={batch_id}")
+        rows.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
