@@ -81,7 +81,7 @@ def login_ip_hopping(spark: SparkSession, root: str) -> DataFrame:
     return ip_hopping(logins(spark, root))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL for DuckDB, with the tables registered as views under their names.
 LOGIN_FAIL_ALERTS_SQL = """
 WITH o AS (
   SELECT user_name, attempt_seq, login_ts, outcome IS NOT DISTINCT FROM 'fail' AS f,

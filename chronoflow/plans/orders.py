@@ -99,7 +99,7 @@ def select_renamed_orders(spark: SparkSession, root: str) -> DataFrame:
                                       "age", F.col("order_ts").alias("rowtime"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL for DuckDB, with the tables registered as views under their names.
 ORDER_WINDOW_MAX_SQL = """
 SELECT name_id, name, make_timestamp(w * 5000000 + 28800000000) AS window_start,
        make_timestamp(w * 5000000 + 5000000 + 28800000000) AS window_end, max(age) AS max_age,

@@ -90,7 +90,7 @@ def buffer_and_flush_job(spark: SparkSession, root: str) -> DataFrame:
     return buffer_and_flush(tick_lines(spark, root).valid, "key", "ts", 10)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL for DuckDB, with the tables registered as views under their names.
 VALID_TICK_LINES_SQL = r"""
 WITH p AS (SELECT line_id, string_split(line, ' ') AS f FROM tick_lines)
 SELECT line_id, f[1] AS key, to_timestamp(CAST(f[2] AS BIGINT)) AS ts FROM p

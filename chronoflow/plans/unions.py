@@ -32,7 +32,7 @@ def union_watermark(spark: SparkSession, root: str) -> DataFrame:
     return union_with_watermark(read_table(spark, root, "behavior_events"), read_table(spark, root, "login_attempts"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL for DuckDB, with the tables registered as views under their names.
 UNION_WATERMARK_SQL = """
 WITH u AS (
   SELECT 'clicks' AS source, event_seq AS seq, event_ts AS ts FROM behavior_events

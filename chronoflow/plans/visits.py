@@ -60,7 +60,7 @@ def daily_distinct_pages_approx(spark: SparkSession, root: str, rsd: float = 0.0
     return visits.groupBy("user_id", "day").agg(F.approx_count_distinct("url", rsd).alias("approx_urls"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL for DuckDB, with the tables registered as views under their names.
 VALID_VISIT_LINES_SQL = r"""
 WITH p AS (SELECT line_id, string_split(line, chr(1)) AS f FROM visit_lines)
 SELECT line_id, f[3] AS user_id, CAST(try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS DATE) AS day,

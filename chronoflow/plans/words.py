@@ -70,7 +70,7 @@ def windowed_word_count(spark: SparkSession, root: str, size_seconds: float = 0.
     return tumbling(tokens, "arrived_ts", size_seconds, ["word"], [F.count(F.lit(1)).alias("cnt")])
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL for DuckDB, with the tables registered as views under their names.
 TOKENIZE_LINES_SQL = """
 WITH t AS (SELECT line_id, list_filter(string_split(text, ' '), lambda x: x <> '') AS toks FROM text_lines)
 SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token

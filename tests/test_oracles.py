@@ -1,4 +1,4 @@
-"""Every job against its reference SQL in DuckDB, on the small scale and on the odd-rows copy."""
+"""Every job against its expected-result SQL in DuckDB, on the small scale and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def _duck(scale: str):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, scale, name, job, sql):
+def test_job_matches_expected_sql(spark, scale, name, job, sql):
     df = job(spark, data_root(scale))
     assert_same(df, _duck(scale), sql, json_cols=JSON_COLUMNS.get(name, ()))
 
