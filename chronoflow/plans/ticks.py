@@ -55,7 +55,18 @@ def window_late_output(spark: SparkSession, root: str) -> DataFrame:
 def allowed_lateness(ticks: DataFrame, size_seconds: float = 5, delay_seconds: float = 5,
                      grace_seconds: float = 5) -> DataFrame:
     """Final window counts with late updates within grace, and the rows dropped after it."""
-    tagged = classify_ticks(ticks, size_seconds, delay_seconds, grace_seconds)
+    wm = with_event_time_watermark(ticks, "ts", "line_id", delay_seconds)
+    return allowed_lateness_tagged(wm, size_seconds, grace_seconds)
+
+
+def allowed_lateness_tagged(with_watermark: DataFrame, size_seconds: float = 5,
+                            grace_seconds: float = 5) -> DataFrame:
+    """Allowed-lateness counts of rows that already carry their ``watermark`` at arrival.
+
+    The rows may come from the streaming late tagger, which records the exact
+    per-row watermark across micro-batches.
+    """
+    tagged = window_lateness(with_watermark, "ts", "watermark", size_seconds, grace_seconds)
     lat = F.col("lateness")
     out = tagged.groupBy("key", "window_start").agg(
         F.count(F.when(lat != "dropped", 1)).alias("cnt"),
