@@ -99,3 +99,15 @@ def daily_distinct_pages_totals(spark: SparkSession, root: str) -> DataFrame:
 
     visits = parse_visit_lines(table_stream(spark, root, "visit_lines")).valid
     return final_result(spark, distinct_totals_stream(visits), "daily_distinct_pages_totals", mode="complete")
+
+
+def visits_from_topics(spark: SparkSession, topic_folder: str, topics: list[str], streaming: bool = True):
+    """Visit lines read from several topics from the earliest message, decoded with the visit parser.
+
+    The message offset serves as the line id (arrival order).  Returns the
+    parsed pair (valid visits, quarantined lines).
+    """
+    from chronoflow.sources.topics import read_topic
+
+    messages = read_topic(spark, topic_folder, topics, streaming=streaming)
+    return parse_visit_lines(messages.select(F.col("offset").alias("line_id"), F.col("value").alias("line")))
