@@ -2,8 +2,9 @@
 
 A table stored as Parquet files is replayed as a stream with the file source
 (optionally a few files per micro-batch).  Results go to a sink that is safe
-to replay: complete-mode results overwrite one folder per batch, append-mode
-results use the exactly-once file sink.  State and progress live in a
+to replay: each complete-mode batch writes its full result to its own
+folder (a replayed batch rewrites only that folder), and append-mode results
+use the exactly-once file sink.  State and progress live in a
 checkpoint folder, so a restarted query resumes without loss or double
 counting.
 """
@@ -11,6 +12,7 @@ counting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronoflow.session import run_dir
 
@@ -34,9 +36,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def run_complete(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    """Start a complete-mode query whose every batch replaces ``output`` with the full result."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    """Start a complete-mode query writing each batch's full result to ``output/batch=<id>``.
+
+    A replayed batch rewrites only its own folder; :func:`latest_complete`
+    reads the newest full result.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -50,6 +56,13 @@ def run_append(stream: DataFrame, output: str, checkpoint: str, available_now: b
     return writer.start(output)
 
 
+def latest_complete(spark: SparkSession, output: str) -> DataFrame:
+    """The newest full result written by :func:`run_complete`."""
+    df = spark.read.parquet(output)
+    last = df.agg(F.max("batch")).first()[0]
+    return df.where(F.col("batch") == last).drop("batch")
+
+
 def final_result(spark: SparkSession, stream: DataFrame, name: str, mode: str = "complete") -> DataFrame:
     """Run ``stream`` over all available input and return its final result as a batch DataFrame."""
     base = run_dir(spark, name)
@@ -58,4 +71,6 @@ def final_result(spark: SparkSession, stream: DataFrame, name: str, mode: str =
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if mode == "complete":
+        return latest_complete(spark, output).select(*stream.columns)
     return spark.read.schema(stream.schema).parquet(output)
