@@ -32,15 +32,14 @@ def tick_tumbling_count(spark: SparkSession, root: str, size_seconds: float = 10
     return tumbling(ticks, "ts", size_seconds, ["key"], [F.count(F.lit(1)).alias("cnt")])
 
 
-def classify_ticks(ticks: DataFrame, size_seconds: float, delay_seconds: float, grace_seconds: float) -> DataFrame:
-    """Ticks with the watermark at arrival and their window's lateness tag."""
-    wm = with_event_time_watermark(ticks, "ts", "line_id", delay_seconds)
-    return window_lateness(wm, "ts", "watermark", size_seconds, grace_seconds)
-
-
 def window_late_split(ticks: DataFrame, size_seconds: float = 5) -> tuple[DataFrame, DataFrame]:
     """On-time window counts and the late rows (window already closed at arrival)."""
-    tagged = classify_ticks(ticks, size_seconds, 0.0, 0.0)
+    return window_late_split_tagged(with_event_time_watermark(ticks, "ts", "line_id", 0.0), size_seconds)
+
+
+def window_late_split_tagged(with_watermark: DataFrame, size_seconds: float = 5) -> tuple[DataFrame, DataFrame]:
+    """:func:`window_late_split` for rows that already carry their ``watermark`` at arrival."""
+    tagged = window_lateness(with_watermark, "ts", "watermark", size_seconds, 0.0)
     on_time = tagged.where(F.col("lateness") == "on_time")
     counts = on_time.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
     late = tagged.where(F.col("lateness") != "on_time").select("line_id", "key", "ts", "window_start")
@@ -81,7 +80,12 @@ def allowed_lateness_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def early_firing(ticks: DataFrame, size_seconds: float = 10) -> DataFrame:
-    tagged = classify_ticks(ticks, size_seconds, 0.0, 0.0)
+    return early_firing_tagged(with_event_time_watermark(ticks, "ts", "line_id", 0.0), size_seconds)
+
+
+def early_firing_tagged(with_watermark: DataFrame, size_seconds: float = 10) -> DataFrame:
+    """Early-firing counts of rows that already carry their ``watermark`` at arrival."""
+    tagged = window_lateness(with_watermark, "ts", "watermark", size_seconds, 0.0)
     kept = tagged.where(F.col("lateness") == "on_time").select("key", "ts")
     return early_firing_counts(kept, "key", "ts", size_seconds, 1)
 
