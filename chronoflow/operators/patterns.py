@@ -33,7 +33,8 @@ def sliding_matches(df: DataFrame, key: str, ts_col: str, seq_col: str, n: int,
     counts as false); without it all rows qualify.
     """
     within_us = duration_micros(within_seconds)
-    slice_us = duration_micros(slice_seconds or max(60.0 * within_seconds, 60.0))
+    # A slice must span at least the bound so that followers lie in the home or the next slice.
+    slice_us = max(duration_micros(slice_seconds or max(60.0 * within_seconds, 60.0)), within_us)
     us = F.unix_micros(F.col(ts_col))
     home = F.floor(us / F.lit(slice_us)).cast("long")
     ok = F.coalesce(require, F.lit(False)) if require is not None else F.lit(True)

@@ -74,3 +74,12 @@ def final_result(spark: SparkSession, stream: DataFrame, name: str, mode: str =
     if mode == "complete":
         return latest_complete(spark, output).select(*stream.columns)
     return spark.read.schema(stream.schema).parquet(output)
+
+
+def run_console(stream: DataFrame, mode: str = "append", checkpoint: str | None = None, rows: int = 20):
+    """Print each micro-batch's rows to standard output (for interactive runs)."""
+    writer = stream.writeStream.outputMode(mode).format("console").option("truncate", "false") \
+        .option("numRows", rows)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
