@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from chronoflow.operators.ordered import previous_row, running_sum
 
 
+def rising_run_ids(df: DataFrame, key: str, time_col: str, seq_col: str, value_col: str,
+                   slice_width: float) -> DataFrame:
+    """Every row with ``_run``: the number of its strictly rising run within its key (1-based)."""
+    bucket = F.floor(F.col(time_col) / F.lit(slice_width)).cast("long")
+    order = [time_col, seq_col]
+    with_prev = previous_row(df, [value_col], order, bucket, "_prev", keys=key)
+    rising = (F.col(value_col).isNotNull() & F.col("_prev").isNotNull()
+              & F.col(f"_prev.{value_col}").isNotNull() & (F.col(value_col) > F.col(f"_prev.{value_col}")))
+    starts = with_prev.withColumn("_start", F.when(F.coalesce(rising, F.lit(False)), 0).otherwise(1)).drop("_prev")
+    return running_sum(starts, "_start", order, bucket, "_run", keys=key).drop("_start")
+
+
 def rising_runs(df: DataFrame, key: str, time_col: str, seq_col: str, value_col: str,
                 min_duration: float, slice_width: float) -> DataFrame:
     """One row per maximal run of strictly rising values per key lasting at least ``min_duration``.
@@ -19,13 +31,7 @@ def rising_runs(df: DataFrame, key: str, time_col: str, seq_col: str, value_col:
     run number come from bucketed scans over time slices of ``slice_width``,
     so a hot key is spread over its slices.
     """
-    bucket = F.floor(F.col(time_col) / F.lit(slice_width)).cast("long")
-    order = [time_col, seq_col]
-    with_prev = previous_row(df, [value_col], order, bucket, "_prev", keys=key)
-    rising = (F.col(value_col).isNotNull() & F.col("_prev").isNotNull()
-              & F.col(f"_prev.{value_col}").isNotNull() & (F.col(value_col) > F.col(f"_prev.{value_col}")))
-    starts = with_prev.withColumn("_start", F.when(F.coalesce(rising, F.lit(False)), 0).otherwise(1))
-    numbered = running_sum(starts, "_start", order, bucket, "_run", keys=key)
+    numbered = rising_run_ids(df, key, time_col, seq_col, value_col, slice_width)
     runs = numbered.groupBy(key, "_run").agg(
         F.min(time_col).alias("run_start"), F.max(time_col).alias("run_end"), F.count(F.lit(1)).alias("n_readings"))
     return runs.where(F.col("run_end") - F.col("run_start") >= F.lit(min_duration)).drop("_run")
