@@ -111,3 +111,16 @@ def visits_from_topics(spark: SparkSession, topic_folder: str, topics: list[str]
 
     messages = read_topic(spark, topic_folder, topics, streaming=streaming)
     return parse_visit_lines(messages.select(F.col("offset").alias("line_id"), F.col("value").alias("line")))
+
+
+def distinct_totals_by_day_stream(visits: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """Streaming totals per (user, day) whose state is dropped once the watermark passes the day.
+
+    Each day's totals are emitted once, in append mode, when the watermark
+    (largest visit time minus ``delay``) passes the end of the UTC day; visits
+    arriving later than that are dropped by Spark.
+    """
+    day = F.window("ts", "1 day").alias("_d")
+    totals = visits.withWatermark("ts", delay).groupBy(day, "user_id").agg(
+        F.size(F.collect_set("url")).cast("long").alias("distinct_urls"), F.count(F.lit(1)).alias("visits"))
+    return totals.select("user_id", F.to_date(F.col("_d.start")).alias("day"), "distinct_urls", "visits")
