@@ -26,8 +26,6 @@ LAYOUTS: list[str] = [
     "HH:mm", "HH:mm:ss",
 ]
 
-CANONICAL = "yyyy-MM-dd HH:mm:ss"
-
 _FIELDS = "yMdHms"
 _DEFAULTS = {"y": 1970, "M": 1, "d": 1, "H": 0, "m": 0, "s": 0}
 # Struct field names of each pattern letter (Spark resolves names case-insensitively).

@@ -11,8 +11,6 @@ one key.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +54,6 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     Duplicates multiply, as in a bag join.  The window is part of the join key,
     so a hot key is split across its windows.
     """
-    size_us = duration_micros(size_seconds)
     l = left.withColumn("_ws", slice_start_micros(F.col(left_ts), size_seconds))
     r = right.withColumn("_ws", slice_start_micros(F.col(right_ts), size_seconds))
     same_name = left_key == right_key
@@ -67,10 +64,4 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
         rk = right_key
     out = l.join(r, (l[left_key] == r[rk]) & (l["_ws"] == r["_ws"]), "inner")
     out = out.withColumn("window_start", micros_to_ts(l["_ws"])).drop(l["_ws"]).drop(r["_ws"])
-    del size_us
     return out.drop(rk) if same_name else out
-
-
-def buckets_touched(span_seconds: float, bucket_seconds: float) -> int:
-    """Largest number of buckets one left row is copied to."""
-    return math.ceil(span_seconds / bucket_seconds) + 1
