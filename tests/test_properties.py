@@ -37,3 +37,22 @@ def test_sliced_matches_equal_sequential_model(spark, rows, n, within):
     # Small slices force many slice boundaries.
     got = sliding_matches(df, "user", "ts", "seq", n, within, require=F.col("ok"), slice_seconds=within + 7)
     assert {r.first_seq for r in got.collect()} == model(rows, n, within)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from chronoflow.plans import clicks, visits
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    events = spark.read.parquet(f"{root}/behavior_events.parquet")
+    shuffled = events.repartition(7, F.rand(seed=3))
+    for job in (clicks.hot_goods_top_from, clicks.item_view_changelog_from, clicks.tag_late_clicks):
+        a, b = job(events), job(shuffled).select(*job(events).columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        fewer = visits.daily_distinct_pages(spark, root)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    more = visits.daily_distinct_pages(spark, root)
+    assert fewer.exceptAll(more).count() == 0 and more.exceptAll(fewer).count() == 0
