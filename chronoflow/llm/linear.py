@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from chronoflow.llm.text import char_ngrams, mix, text_bytes, word_hashes
 
 BUCKETS = 1 << 16
+#: Stands for any word that repeats the one before it.
+REPEATED = np.uint64(1)
 
 
 def features(texts: pa.Array, sizes: tuple[int, ...], words: bool, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -19,7 +21,10 @@ def features(texts: pa.Array, sizes: tuple[int, ...], words: bool, lower: bool =
     parts = [char_ngrams(data, offsets, size) for size in sizes]
     if words:
         hashes, first, _, _ = word_hashes(texts)
-        parts.append((mix(hashes + np.uint64(1)), first))
+        again = np.zeros(len(hashes) + 1, bool)
+        again[1:-1] = hashes[1:] == hashes[:-1]
+        again[first] = False
+        parts.append((np.where(again[:-1], REPEATED, mix(hashes + np.uint64(1))), first))
     counts = sum(np.diff(begin) for _, begin in parts)
     begin = np.concatenate([[0], np.cumsum(counts)])
     out, used = np.zeros(begin[-1], np.int64), begin[:-1].copy()
