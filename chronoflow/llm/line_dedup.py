@@ -168,8 +168,10 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
 
     Of the documents that share a line of at least ``MIN_CHARS`` characters, the one with the smallest
     doc_id keeps all its occurrences.  A null text counts as one empty line.  Rows that repeat a doc_id
-    are one document; rows without a doc_id keep every line and take none from others.
+    are one document; rows without a doc_id keep every line and take none from others.  Columns of ``docs``
+    with the names of the new ones are replaced.
     """
+    docs = docs.drop("gone", "kept_text", "n_lines", "n_dropped")
     index = LineIndex(docs.sparkSession)
     index.add(docs)
     gone = index.dropped().groupBy("doc_id").agg(F.collect_set("key").alias("gone"))

@@ -45,14 +45,14 @@ def scatter(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(buckets, column, BUCKETS) for column in values.T], axis=1)
 
 
-def minibatches(features_: np.ndarray, begin: np.ndarray, size: int, epochs: int, seed: int = 3):
-    """Texts in random order, in batches: (text numbers, their features, owner of each feature, its share of the text)."""
+def minibatches(found: np.ndarray, begin: np.ndarray, size: int, epochs: int, seed: int = 3):
+    """Texts in random order, in batches: (text numbers, their distinct features, owner of each, its share of the text)."""
     rng = np.random.default_rng(seed)
+    counted = [np.unique(found[a:b], return_counts=True) for a, b in zip(begin, begin[1:])]
     for _ in range(epochs):
-        order = rng.permutation(len(begin) - 1)
+        order = rng.permutation(len(counted))
         for start in range(0, len(order), size):
             texts = order[start:start + size]
-            runs = [features_[begin[t]:begin[t + 1]] for t in texts]
-            n = np.array([len(r) for r in runs])
-            owner = np.repeat(np.arange(len(texts)), n)
-            yield texts, np.concatenate(runs), owner, np.repeat(1 / np.maximum(n, 1), n)
+            runs = [counted[t] for t in texts]
+            yield (texts, np.concatenate([r[0] for r in runs]), np.repeat(np.arange(len(texts)), [len(r[0]) for r in runs]),
+                   np.concatenate([r[1] / max(1, r[1].sum()) for r in runs]))

@@ -42,43 +42,69 @@ def source_targets(sizes: DataFrame, share: float = SHARE, most: float = MOST, w
     return rows.select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")).alias("target"))
 
 
-def mixed(docs: DataFrame, share: float = SHARE, most: float = MOST, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
-    """How often the mix takes each document: (doc_id, size, source_size, target, copies), one row per row of ``docs``.
-
-    A source whose target is r times its words takes every document floor(r) times.  The rest is a
-    sample of fixed size: a document's rank is its random odds over the odds of its inclusion, r - floor(r), and the
-    lowest ranks are taken until their words meet the target, to within half a document.  Ranks come from
-    doc_id, so a rerun takes the same documents.  A null source is a source; null texts have no words
-    and, like all texts without words, follow their rank.  Reads doc_id, text and source.
+def measured(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """Add mix_size, the words of each text, and mix_draw, a random number that a rerun repeats."""
+    return docs.withColumns({"mix_size": word_count(F.col("text")), "mix_draw": F.xxhash64(F.lit(seed), "doc_id", F.md5("text"))})
+
+
+def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join each row with its source; its rank is its random odds over the odds of its inclusion.
+
+    rank / (1 + rank), which has the same order, is cut into bins between 0 and 1.
     """
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                              F.xxhash64(F.lit(seed), "doc_id", F.md5("text")).alias("draw")), "sizes")
-    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), share, most, weights), "targets")
+    rows = rows.join(sources.withColumnRenamed("source", "mix_source"), F.col("source").eqNullSafe(F.col("mix_source"))).drop("mix_source")
+    uniform = (F.shiftrightunsigned("mix_draw", 12).cast("double") + 0.5) / 2.0**52
+    odds = (uniform / (1 - uniform)) / (F.col("mix_part") / (1 - F.col("mix_part")))
+    rows = rows.withColumn("mix_rank", F.when(F.col("mix_part") > 0, odds / (1 + odds)).otherwise(1.0))
+    return rows.withColumn("mix_bin", F.least(F.floor(F.col("mix_rank") * BINS), F.lit(BINS - 1)))
+
+
+ORDER = ("mix_rank", "doc_id", "mix_draw")
+
+
+def sampling_plan(rows: DataFrame, share: float = SHARE, most: float = MOST, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """Per source: its words, its target, how often all its documents are taken, and where its sample ends.
+
+    ``rows`` are ``measured`` documents.  A source whose target is r times its words takes every document
+    floor(r) times, and then a sample of fixed size: the documents of lowest rank whose words make up
+    the rest, to within half a document.
+    """
+    sizes = rows.groupBy("source").agg(F.sum("mix_size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    uniform = (F.shiftrightunsigned("draw", 12).cast("double") + 0.5) / 2.0**52
-    targets = targets.select("*", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
-    dealt = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"]).withColumn("uniform", uniform)
-    odds = (F.col("uniform") / (1 - F.col("uniform"))) / (F.col("part") / (1 - F.col("part")))
-    # rank / (1 + rank) has the order of the ranks and fills the bins between 0 and 1.
-    dealt = dealt.withColumn("rank", F.when(F.col("part") > 0, odds / (1 + odds)).otherwise(1.0)).withColumn(
-        "bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)))
-    bins = dealt.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("target").alias("goal"),
-                                              F.first("whole").alias("times"), F.first("source_size").alias("all_words"))
-    so_far = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select("source", "bin", "words", (F.col("goal") - F.col("times") * F.col("all_words")).alias("wanted"),
-                       F.coalesce(F.sum("words").over(so_far), F.lit(0)).alias("before"))
-    last = stored(bins.where("before < wanted").groupBy("source").agg(
-        F.max("bin").alias("last_bin"), F.max_by("before", "bin").alias("before"), F.first("wanted").alias("wanted")), "last_bins")
-    dealt = dealt.join(last.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    edge = Window.partitionBy("source").orderBy("rank", "doc_id", "draw").rowsBetween(Window.unboundedPreceding, 0)
-    inner = dealt.where("bin = last_bin").withColumn("sum", F.col("before") + F.sum("size").over(edge)).withColumn(
-        "extra", (F.col("sum") - F.col("size") / 2 <= F.col("wanted")).cast("int")).drop("sum")
-    outer = dealt.where("last_bin IS NULL OR bin <> last_bin").withColumn(
-        "extra", F.coalesce(F.col("bin") < F.col("last_bin"), F.lit(False)).cast("int"))
-    return inner.unionByName(outer).select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
+    sources = stored(source_targets(sizes, share, most, weights).withColumns(
+        {"mix_whole": F.floor(rate), "mix_part": rate - F.floor(rate)}), "mix_sources")
+    ranked = _ranked(rows.select("doc_id", "source", "mix_size", "mix_draw"), sources)
+    wanted = F.col("target") - F.col("mix_whole") * F.col("source_size")
+    so_far = Window.partitionBy("source").orderBy("mix_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = ranked.groupBy("source", "mix_bin").agg(F.sum("mix_size").alias("words"), F.first(wanted).alias("wanted"))
+    bins = bins.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0))).where("before < wanted")
+    last = bins.groupBy(F.col("source").alias("of")).agg(F.max("mix_bin").alias("last_bin"), F.max_by("before", "mix_bin").alias("before"),
+                                                       F.first("wanted").alias("wanted"))
+    last = stored(last, "mix_bins")
+    # Only the bin in which the sample ends is ordered row by row.
+    edge = Window.partitionBy("source").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    inner = ranked.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("mix_bin") == F.col("last_bin")))
+    inner = inner.withColumn("middle", F.col("before") + F.sum("mix_size").over(edge) - F.col("mix_size") / 2).where("middle <= wanted")
+    ends = inner.groupBy(F.col("of").alias("end_of")).agg(F.max(F.struct(*ORDER)).alias("last_row"))
+    plan = sources.join(last.select("of", "last_bin"), F.col("source").eqNullSafe(F.col("of")), "left")
+    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("end_of")), "left")
+    return stored(plan.drop("of", "end_of"), "mix_plan")
+
+
+def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add copies, source_size and target to ``measured`` documents: how often the mix takes each.
+
+    A null source is a source of its own.  Texts without words follow their rank like others.  Equal rows are
+    taken equally often.  Ranks come from doc_id and text, so a rerun takes the same documents.
+    """
+    extra = (F.col("mix_bin") < F.col("last_bin")) | (F.struct(*ORDER) <= F.col("last_row"))
+    kept = [c for c in rows.columns if c not in ("source_size", "target", "copies")]
+    return _ranked(rows.select(kept), plan).select(
+        *kept, "source_size", "target", (F.col("mix_whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies"))
 
 
 def documents_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
-    return mixed(read_table(spark, root, "documents")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    rows = stored(measured(read_table(spark, root, "documents").select("doc_id", "source", "text")).drop("text"), "mix_sizes")
+    return mixed(rows, sampling_plan(rows)).select(
+        "doc_id", F.col("mix_size").alias("size"), "source_size", "target", (F.col("mix_size") * F.col("copies")).alias("taken"))

@@ -26,7 +26,7 @@ WIDTH = 8
 THRESHOLD = 0.3
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, rate: float = 0.3) -> np.ndarray:
+def train(texts: pa.Array, labels: np.ndarray, epochs: int = 8, rate: float = 0.3) -> np.ndarray:
     """What each feature adds to a document's log odds of label 1; the last entry is the constant."""
     found, begin = features(texts, SIZES, words=True)
     rng = np.random.default_rng(1)
@@ -62,17 +62,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     ``labels`` has doc_id and quality (0, 1 or null); of several labels for a document the largest counts.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    share = min(1.0, SAMPLE / max(1, known.count()))
+    counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    shares = [min(1.0, SAMPLE / 2 / counts.get(label, 1)) for label in (0, 1)]
+    share = F.when(F.col("quality") == 1, shares[1]).otherwise(shares[0])
     chosen = known.where(hashed_share(F.col("doc_id"), share)).limit(2 * SAMPLE)
     rows = docs.select("doc_id", "text").where(F.char_length("text").between(1, SAMPLE_CHARS)).join(
         F.broadcast(chosen), "doc_id").select("text", "quality").limit(2 * SAMPLE).toArrow().sort_by([("text", "ascending"), ("quality", "ascending")])
     if not rows.num_rows:
         return np.zeros(BUCKETS + 1, np.float32)
-    return train(rows.column("text").combine_chunks(), rows.column("quality").to_numpy().astype(np.int64))
+    model = train(rows.column("text").combine_chunks(), rows.column("quality").to_numpy().astype(np.int64))
+    model[-1] += np.log(shares[0] / shares[1])  # the sample has the rarer label more often than the corpus
+    return model
 
 
 def quality_scores(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Add ``quality_score`` (0 to 1, higher is better) to every row of ``docs``; null texts score like empty ones."""
+    """Add or replace ``quality_score`` (0 to 1, higher is better) in every row of ``docs``; null texts score like empty ones."""
+    docs = docs.drop("quality_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
