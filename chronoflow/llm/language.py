@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoflow.llm.linear import BUCKETS, features, hashed_share, minibatches, scatter
+from chronoflow.llm.linear import BUCKETS, counted_features, features, hashed_share, minibatches, scatter
 from chronoflow.llm.quality import held_out
 from chronoflow.llm.text import pieces, sums_by_text
 from chronoflow.sources.tables import read_table
@@ -40,14 +40,14 @@ def codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda c: (c @ c.T - 2 * width * np.eye(languages)).max())
 
 
-def train(texts: pa.Array, classes: np.ndarray, codes: np.ndarray, epochs: int = 3, rate: float = 0.5) -> np.ndarray:
+def train(rows: pa.Table, classes: np.ndarray, codes: np.ndarray, epochs: int = 3, rate: float = 0.5) -> np.ndarray:
     """Weights (feature, position) of the binary classifiers."""
-    found, begin = features(texts, SIZES, words=False, lower=True)
+    counted = counted_features(rows, SIZES, words=False, lower=True)
     weights, seen = np.zeros((BUCKETS, codes.shape[1])), np.full((BUCKETS, 1), 1e-8)
-    for rows, buckets, owner, part in minibatches(found, begin, 64, epochs):
-        margin = np.stack([np.bincount(owner, weights[buckets, k] * part, len(rows)) for k in range(codes.shape[1])], axis=1)
-        wanted = codes[classes[rows]]
-        error = -wanted / (1 + np.exp(np.clip(wanted * margin, -30, 30))) / len(rows)
+    for texts, buckets, owner, part in minibatches(counted, 64, epochs):
+        margin = np.stack([np.bincount(owner, weights[buckets, k] * part, len(texts)) for k in range(codes.shape[1])], axis=1)
+        wanted = codes[classes[texts]]
+        error = -wanted / (1 + np.exp(np.clip(wanted * margin, -30, 30))) / len(texts)
         down = scatter(buckets, error[owner] * part[:, None])
         seen += (down ** 2).mean(axis=1, keepdims=True)
         weights -= rate * down / np.sqrt(seen)
@@ -78,7 +78,7 @@ def fit(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     classes = np.array([languages.index(x) for x in rows.column("lang").to_pylist()], np.int64)
     if not len(classes):
         return languages, np.zeros((BUCKETS, codewords(len(languages)).shape[1]), np.float32)
-    return languages, train(rows.column("text").combine_chunks(), classes, codewords(len(languages)))
+    return languages, train(rows, classes, codewords(len(languages)))
 
 
 def identify(docs: DataFrame, languages: list[str], weights: np.ndarray) -> DataFrame:

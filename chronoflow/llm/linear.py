@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chronoflow.llm.text import char_ngrams, mix, text_bytes, word_hashes
+from chronoflow.llm.text import char_ngrams, mix, pieces, text_bytes, word_hashes
 
 BUCKETS = 1 << 16
 #: Stands for any word that repeats the one before it.
@@ -45,14 +45,24 @@ def scatter(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(buckets, column, BUCKETS) for column in values.T], axis=1)
 
 
-def minibatches(found: np.ndarray, begin: np.ndarray, size: int, epochs: int, seed: int = 3):
-    """Texts in random order, in batches: (text numbers, their distinct features, owner of each, its share of the text)."""
+def counted_features(rows: pa.Table, sizes: tuple[int, ...], words: bool, lower: bool = False) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per training text: its distinct features and their shares of the text.  Works on small pieces to save memory."""
+    out = []
+    for piece in pieces(rows.to_batches(), "text", 250_000):
+        found, begin = features(piece.column("text"), sizes, words, lower)
+        for a, b in zip(begin, begin[1:]):
+            buckets, times = np.unique(found[a:b], return_counts=True)
+            out.append((buckets.astype(np.int32), (times / max(1, b - a)).astype(np.float32)))
+    return out
+
+
+def minibatches(counted: list[tuple[np.ndarray, np.ndarray]], size: int, epochs: int, seed: int = 3):
+    """Texts in random order, in batches: (text numbers, their features, owner of each feature, its share of the text)."""
     rng = np.random.default_rng(seed)
-    counted = [np.unique(found[a:b], return_counts=True) for a, b in zip(begin, begin[1:])]
     for _ in range(epochs):
         order = rng.permutation(len(counted))
         for start in range(0, len(order), size):
             texts = order[start:start + size]
             runs = [counted[t] for t in texts]
             yield (texts, np.concatenate([r[0] for r in runs]), np.repeat(np.arange(len(texts)), [len(r[0]) for r in runs]),
-                   np.concatenate([r[1] / max(1, r[1].sum()) for r in runs]))
+                   np.concatenate([r[1] for r in runs]))

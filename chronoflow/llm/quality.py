@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoflow.llm.linear import BUCKETS, features, hashed_share, minibatches, scatter
+from chronoflow.llm.linear import BUCKETS, counted_features, features, hashed_share, minibatches, scatter
 from chronoflow.llm.text import pieces, sums_by_text
 from chronoflow.sources.tables import read_table
 
@@ -21,26 +21,26 @@ from chronoflow.sources.tables import read_table
 SAMPLE = 3000
 SAMPLE_CHARS = 20_000
 SIZES = (3, 4)
-WIDTH = 8
+WIDTH = 4
 #: Documents below this score are rejected.
 THRESHOLD = 0.3
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 8, rate: float = 0.3) -> np.ndarray:
+def train(rows: pa.Table, labels: np.ndarray, epochs: int = 6, rate: float = 0.3) -> np.ndarray:
     """What each feature adds to a document's log odds of label 1; the last entry is the constant."""
-    found, begin = features(texts, SIZES, words=True)
+    counted = counted_features(rows, SIZES, words=True)
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 0.1, (BUCKETS, WIDTH))
     output = rng.normal(0, 0.5, (WIDTH, 2))
     share = np.clip(np.bincount(labels, minlength=2) / max(1, len(labels)), 0.01, 0.99)
     bias = np.log(share)
     seen, seen_out = np.full((BUCKETS, 1), 1e-8), np.full((WIDTH, 2), 1e-8)
-    for rows, buckets, owner, part in minibatches(found, begin, 64, epochs):
-        mean = np.stack([np.bincount(owner, vectors[buckets, k] * part, len(rows)) for k in range(WIDTH)], axis=1)
+    for texts, buckets, owner, part in minibatches(counted, 64, epochs):
+        mean = np.stack([np.bincount(owner, vectors[buckets, k] * part, len(texts)) for k in range(WIDTH)], axis=1)
         logits = mean @ output + bias
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
-        error = (chance - np.eye(2)[labels[rows]]) / len(rows)
+        error = (chance - np.eye(2)[labels[texts]]) / len(texts)
         down, down_out = scatter(buckets, (error @ output.T)[owner] * part[:, None]), mean.T @ error
         seen += (down ** 2).mean(axis=1, keepdims=True)
         seen_out += down_out ** 2
@@ -70,7 +70,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         F.broadcast(chosen), "doc_id").select("text", "quality").limit(2 * SAMPLE).toArrow().sort_by([("text", "ascending"), ("quality", "ascending")])
     if not rows.num_rows:
         return np.zeros(BUCKETS + 1, np.float32)
-    model = train(rows.column("text").combine_chunks(), rows.column("quality").to_numpy().astype(np.int64))
+    model = train(rows, rows.column("quality").to_numpy().astype(np.int64))
     model[-1] += np.log(shares[0] / shares[1])  # the sample has the rarer label more often than the corpus
     return model
 
