@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer: optional leading minus, digits only, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
-# Largest magnitude of epoch seconds that still fits a microsecond timestamp.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+# Largest magnitude of epoch seconds that fits a microsecond timestamp with room for window sizes and delays of a year.
+MAX_EPOCH_SECONDS = 9_223_372_036_854 - 366 * 86_400
 
 
 def strict_long(text: Column) -> Column:
@@ -34,7 +34,7 @@ def digits_int(text: Column) -> Column:
 
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null where the value cannot be represented."""
-    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def field(parts: Column, index: int) -> Column:

@@ -37,7 +37,7 @@ def layout_regex(layout: str) -> str:
     out = []
     for ch in layout:
         out.append("[0-9]" if ch in _FIELDS else re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def layout_positions(layout: str) -> dict[str, tuple[int, int]]:

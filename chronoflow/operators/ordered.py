@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,9 +61,12 @@ def time_bucket(ts_col: str | Column, slice_seconds: float) -> Column:
 
 
 def _join_carry(df: DataFrame, carry: DataFrame, on: list[str], n_summary: int | None) -> DataFrame:
+    """Add what earlier buckets carry over; a null key is a key like others."""
+    carry = carry.withColumnsRenamed({c: f"_of_{c}" for c in on})
     if n_summary is not None and n_summary <= BROADCAST_SUMMARY_ROWS:
         carry = F.broadcast(carry)
-    return df.join(carry, on=on, how="left")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in on))
+    return df.join(carry, same, "left").drop(*(f"_of_{c}" for c in on))
 
 
 def running_max_before(df: DataFrame, value_col: str, order: str | Sequence[str], bucket: Column,

@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 
 from chronoflow.operators.timers import buffer_and_flush
 from chronoflow.operators.windows import duration_micros
+from chronoflow.streaming.runner import completed_batches
 
 
 def _latest(spark, state: str, batch_id: int, schema):
-    try:
-        meta = spark.read.parquet(f"{state}/meta").where(F.col("batch") < batch_id)
-        last = meta.agg(F.max("batch").alias("b")).first().b
-    except Exception:
-        # No batch has completed yet.
-        last = None
+    meta = completed_batches(spark, f"{state}/meta")
+    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
     if last is None:
         return spark.createDataFrame([], schema), None
     max_us = spark.read.parquet(f"{state}/meta").where(F.col("batch") == last).first().max_us
@@ -34,7 +31,10 @@ def _latest(spark, state: str, batch_id: int, schema):
 
 def buffer_and_flush_stream(stream: DataFrame, key: str, ts_col: str, size_seconds: float, delay_seconds: float,
                             output: str, state: str, checkpoint: str, available_now: bool = True):
-    """Start a query writing final buffers (key, buffer_start, buffer_end, cnt) under ``output/batch=<id>``."""
+    """Start a query writing final buffers (key, buffer_start, buffer_end, cnt) under ``output/batch=<id>``.
+
+    Rows behind the watermark go to ``output_late/batch=<id>``.
+    """
     delay_us = duration_micros(delay_seconds)
     rows_schema = stream.select(key, ts_col).schema
 
@@ -44,6 +44,7 @@ def buffer_and_flush_stream(stream: DataFrame, key: str, ts_col: str, size_secon
         us = F.unix_micros(F.col(ts_col))
         fresh = batch.select(key, ts_col)
         if prev_max is not None:
+            fresh.where(us < F.lit(prev_max - delay_us)).write.mode("overwrite").parquet(f"{output}_late/batch={batch_id}")
             fresh = fresh.where(us >= F.lit(prev_max - delay_us))
         rows = pending.unionByName(fresh).persist()
         batch_max = rows.agg(F.max(us).alias("m")).first().m

@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoflow.operators.ordered import range_bucket, running_sum
+from chronoflow.streaming.runner import completed_batches
 
 
 def _prior_counts(spark, state: str, batch_id: int, key_type: str):
-    try:
-        meta = spark.read.parquet(f"{state}/done").where(F.col("batch") < batch_id)
-        last = meta.agg(F.max("batch").alias("b")).first().b
-    except Exception:
-        # No batch has completed yet.
-        last = None
+    meta = completed_batches(spark, f"{state}/done")
+    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
     if last is None:
         return spark.createDataFrame([], f"_key {key_type}, _seed long")
     return spark.read.parquet(f"{state}/counts/b={last}")

@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoflow.operators.ordered import range_bucket, running_sum
+from chronoflow.streaming.runner import completed_batches
 
 
 def _last_batch(spark, state: str, batch_id: int):
-    try:
-        done = spark.read.parquet(f"{state}/done").where(F.col("batch") < batch_id)
-        return done.agg(F.max("batch").alias("b")).first().b
-    except Exception:
-        # No batch has completed yet.
-        return None
+    done = completed_batches(spark, f"{state}/done")
+    return done.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if done is not None else None
 
 
 def running_distinct_stream(stream: DataFrame, groups: Sequence[str], value_col: str, order_col: str,

@@ -15,16 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoflow.operators.watermarks import with_event_time_watermark
+from chronoflow.streaming.runner import completed_batches
 
 
 def _previous_max(spark, state: str, batch_id: int):
-    try:
-        prior = spark.read.parquet(state).where(F.col("batch") < batch_id)
-    except Exception:
-        # No batch has completed yet.
-        return None
-    row = prior.agg(F.max("max_us").alias("m")).first()
-    return row.m if row is not None else None
+    done = completed_batches(spark, state)
+    return done.where(F.col("batch") < batch_id).agg(F.max("max_us").alias("m")).first().m if done is not None else None
 
 
 def tag_late_stream(stream: DataFrame, ts_col: str, arrival_col: str, output: str, state: str, checkpoint: str,

@@ -26,15 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoflow.operators.windows import duration_micros
+from chronoflow.streaming.runner import completed_batches
 
 
 def _latest_state(spark, state: str, batch_id: int, schema):
-    try:
-        meta = spark.read.parquet(f"{state}/meta").where(F.col("batch") < batch_id)
-        last = meta.agg(F.max("batch").alias("b")).first().b
-    except Exception:
-        # No batch has completed yet.
-        last = None
+    meta = completed_batches(spark, f"{state}/meta")
+    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
     if last is None:
         return spark.createDataFrame([], schema), None, None
     m = spark.read.parquet(f"{state}/meta").where(F.col("batch") == last).first()

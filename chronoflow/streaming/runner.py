@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoflow.session import run_dir
+from chronoflow.sources.files import show_console
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,10 +77,19 @@ def final_result(spark: SparkSession, stream: DataFrame, name: str, mode: str =
     return spark.read.schema(stream.schema).parquet(output)
 
 
-def run_console(stream: DataFrame, mode: str = "append", checkpoint: str | None = None, rows: int = 20):
-    """Print each micro-batch's rows to standard output (for interactive runs)."""
-    writer = stream.writeStream.outputMode(mode).format("console").option("truncate", "false") \
-        .option("numRows", rows)
+def run_console(stream: DataFrame, mode: str = "append", checkpoint: str | None = None):
+    """Print all rows of each micro-batch to standard output (for interactive runs)."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: show_console(rows, f"batch {number}"))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def completed_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table of what completed batches wrote under ``folder``; None if no batch has completed yet.
+
+    Errors of the storage are raised, so that a query never starts again from an empty state by mistake.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    done = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return spark.read.parquet(folder) if done else None

@@ -16,15 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoflow.operators.runs import rising_run_ids
+from chronoflow.streaming.runner import completed_batches
 
 
 def _latest(spark, state: str, batch_id: int, schema):
-    try:
-        meta = spark.read.parquet(f"{state}/meta").where(F.col("batch") < batch_id)
-        last = meta.agg(F.max("batch").alias("b")).first().b
-    except Exception:
-        # No batch has completed yet.
-        last = None
+    meta = completed_batches(spark, f"{state}/meta")
+    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
     if last is None:
         return spark.createDataFrame([], schema), None
     max_t = spark.read.parquet(f"{state}/meta").where(F.col("batch") == last).first().max_t
@@ -37,7 +34,8 @@ def rising_runs_stream(stream: DataFrame, key: str, time_col: str, seq_col: str,
     """Start a query writing final runs (key, run_start, run_end, n_readings) under ``output/batch=<id>``.
 
     ``time_col`` is numeric (for example epoch milliseconds); ``min_duration``,
-    ``delay`` and ``slice_width`` are in its unit.
+    ``delay`` and ``slice_width`` are in its unit.  Rows behind the watermark go to
+    ``output_late/batch=<id>``.
     """
     cols = [key, time_col, seq_col, value_col]
     schema = stream.select(*cols).schema
@@ -47,7 +45,9 @@ def rising_runs_stream(stream: DataFrame, key: str, time_col: str, seq_col: str,
         pending, prev_max = _latest(spark, state, batch_id, schema)
         fresh = batch.select(*cols)
         if prev_max is not None:
-            fresh = fresh.where(F.col(time_col) >= F.lit(prev_max - delay))
+            late = F.col(time_col) < F.lit(prev_max - delay)
+            fresh.where(late).write.mode("overwrite").parquet(f"{output}_late/batch={batch_id}")
+            fresh = fresh.where(~late)
         rows = pending.unionByName(fresh).persist()
         batch_max = rows.agg(F.max(time_col)).first()[0]
         max_t = max([v for v in (prev_max, batch_max) if v is not None], default=None)

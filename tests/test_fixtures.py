@@ -176,17 +176,16 @@ def test_click_line_parsing(spark):
 
 
 def test_interval_join_inclusive_bounds(spark):
-    clicks_df = spark.createDataFrame([(k, at(3700)) for k in (1, 2)], "k long, cts timestamp")
-    browses = spark.createDataFrame([(k, at(t)) for k in (1, 2) for t in (3000, 3200, 3400, 3700)],
-                                    "bk long, bts timestamp")
-    assert interval_join(clicks_df, browses, "k", "bk", "cts", "bts", -700, 100).count() == 8
+    left = spark.createDataFrame([(5, at(1000)), (6, at(9000))], "k long, cts timestamp")
+    offsets = (-251, -250, 0, 40, 41)  # the first and the last lie just outside
+    right = spark.createDataFrame([(5, at(1000 + t)) for t in offsets] + [(6, at(1000))], "bk long, bts timestamp")
+    assert interval_join(left, right, "k", "bk", "cts", "bts", -250, 40).count() == 3
 
 
 def test_window_join_multiplies_duplicates(spark):
-    left = spark.createDataFrame([(k, at(t)) for k, t in zip("abcd", (2, 3, 4, 5))], "k string, lts timestamp")
-    right_rows = [("a", at(2))] * 3 + [(k, at(t)) for k, t in zip("bcd", (3, 4, 5)) for _ in range(2)]
-    right = spark.createDataFrame(right_rows, "rk string, rts timestamp")
-    assert window_join(left, right, "k", "rk", "lts", "rts", 10).count() == 9
+    left = spark.createDataFrame([("x", at(20)), ("x", at(29)), ("y", at(31))], "k string, lts timestamp")
+    right = spark.createDataFrame([("x", at(25))] * 4 + [("x", at(30)), ("y", at(39))], "rk string, rts timestamp")
+    assert window_join(left, right, "k", "rk", "lts", "rts", 10).count() == 2 * 4 + 1
 
 
 def test_buffer_and_flush_across_segments(spark):
@@ -208,17 +207,11 @@ def test_buffer_and_flush_across_segments(spark):
     assert got == want
 
 
-def test_count_changelog_on_sensor_literals(spark):
+def test_count_changelog_over_several_buckets(spark):
     from chronoflow.operators.changelog import count_changelog
 
-    # Sensor ids and times made up for the test, with 3, 2, 2, 1, 2, 1, 1 readings.
-    readings = [("sensor_1", 10), ("sensor_2", 20), ("sensor_1", 30), ("sensor_3", 40), ("sensor_4", 50),
-                ("sensor_2", 60), ("sensor_5", 70), ("sensor_3", 80), ("sensor_6", 90), ("sensor_5", 100),
-                ("sensor_7", 110), ("sensor_1", 120)]
-    df = spark.createDataFrame([(t, s) for s, t in readings], "seq long, id string")
-    log = count_changelog(df, "id", "seq", rows_per_bucket=2).collect()
-    assert sum(r.is_add for r in log) == 12 and sum(not r.is_add for r in log) == 5
-    final = {}
-    for r in log:
-        final[r.id] = final.get(r.id, 0) + (r.cnt if r.is_add else -r.cnt)
-    assert sorted(final.values(), reverse=True) == [3, 2, 2, 2, 1, 1, 1]
+    # Key k appears k times, in turn; one key is null.
+    keys = [k for turn in range(5) for k in (1, 2, 3, 4, None) if turn < (k or 5)]
+    log = count_changelog(spark.createDataFrame(list(enumerate(keys)), "seq long, id long"), "id", "seq", rows_per_bucket=2).collect()
+    assert sum(r.is_add for r in log) == 15 and sum(not r.is_add for r in log) == 10
+    assert {k: max(r.cnt for r in log if r.id == k) for k in set(keys)} == {1: 1, 2: 2, 3: 3, 4: 4, None: 5}
