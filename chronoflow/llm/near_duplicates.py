@@ -77,6 +77,11 @@ def signatures(sets: np.ndarray, begin: np.ndarray, registers: int, weigh: Weigh
     return winner.reshape(texts, registers)
 
 
+def _node(shingle_set: np.ndarray) -> bytes | None:
+    """What identifies a set of shingles; null for an empty one."""
+    return hashlib.blake2b(shingle_set.tobytes(), digest_size=16).digest() if len(shingle_set) else None
+
+
 def _sketch(bands: int, rows: int, weigh: Weigh):
     def run(batches):
         for piece in pieces(batches, "text"):
@@ -85,8 +90,7 @@ def _sketch(bands: int, rows: int, weigh: Weigh):
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), signed.shape[:2])
             for k in range(rows):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signed[:, :, k])
-            nodes = [hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest() if b > a else None
-                     for a, b in zip(begin, begin[1:])]
+            nodes = [_node(sets[a:b]) for a, b in zip(begin, begin[1:])]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(nodes, pa.binary()),
                  pa.ListArray.from_arrays(np.arange(0, signed.shape[0] * bands + 1, bands, dtype=np.int32),
@@ -95,11 +99,11 @@ def _sketch(bands: int, rows: int, weigh: Weigh):
 
 
 def _shingle_sets(batches):
+    """The shingle set of each node; rows whose text is another node's, as a doc_id may repeat, are left out."""
     for piece in pieces(batches, "text"):
         sets, begin = distinct_by_text(*shingles(*word_hashes(piece.column("text"))[:2]))
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("node"), pa.array([sets[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary())],
-            ["node", "shingles"])
+        found = [(node, sets[a:b].tobytes()) for node, a, b in zip(piece.column("node").to_pylist(), begin, begin[1:]) if node == _node(sets[a:b])]
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)], ["node", "shingles"])
 
 
 def links_between(sets: list[np.ndarray], similarity: float, weigh: Weigh = equal_weights) -> np.ndarray:
