@@ -113,6 +113,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_does_not_link_its_texts(spark):
+    a, b, c = (words(random.Random(i), 40) for i in range(3))
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " again"), (4, c)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.class_size) for r in found) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 1)]
+
+
 def test_blocks_link_across_cells(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     rng = random.Random(2)
@@ -200,6 +207,17 @@ def test_encoding_equals_the_sentencepiece_library(spark):
     assert all(r.restored for r in got)
 
 
+def test_neighbouring_pieces_fit_as_full_merging_says():
+    vocabulary = subwords.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
+    rng, count = np.random.default_rng(2), len(vocabulary.sorted)
+    short = np.flatnonzero(vocabulary.lengths <= 3)
+    left, right = np.append(rng.choice(short, 20_000), [count] * 500), np.append(rng.choice(short, 20_000), rng.integers(0, count, 500))
+    fits = [vocabulary.stay_apart(a, b) for a, b in zip(left.tolist(), right.tolist())]
+    assert vocabulary.fits(left, right).tolist() == fits and 0.5 < np.mean(fits) < 1
+    vocabulary.irregular[:] = True
+    assert vocabulary.fits(left, right).tolist() == fits
+
+
 def test_license_notices(spark):
     filler = words(random.Random(4), 300)
     long = licenses.TEMPLATES[1][1]
