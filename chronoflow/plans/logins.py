@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chronoflow.operators.ordered import previous_row, time_bucket
 from chronoflow.operators.patterns import sliding_matches
+from chronoflow.session import run_dir
 from chronoflow.sources.files import append_audit_text
 from chronoflow.sources.tables import read_table
 
@@ -44,8 +45,11 @@ def failure_bursts(attempts: DataFrame, n: int = 5, within_seconds: float = 5) -
 
 
 def login_fail_burst(spark: SparkSession, root: str) -> DataFrame:
-    """Five failed logins of one user within 5 seconds, successes in between skipped."""
-    return failure_bursts(logins(spark, root))
+    """Five failed logins of one user within 5 seconds, successes in between skipped.
+
+    Each alert is also appended as a text line to a fresh folder under ``<work folder>/login_alert_audit``.
+    """
+    return login_fail_burst_with_audit(spark, root, run_dir(spark, "login_alert_audit"))
 
 
 def audit_alert_lines(alerts: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def audit_alert_lines(alerts: DataFrame) -> DataFrame:
 
 def login_fail_burst_with_audit(spark: SparkSession, root: str, audit_folder: str) -> DataFrame:
     """Burst alerts, with each alert appended as a CRLF-terminated line to an audit folder."""
-    alerts = login_fail_burst(spark, root)
+    alerts = failure_bursts(logins(spark, root))
     append_audit_text(audit_alert_lines(alerts), audit_folder)
     return alerts
 

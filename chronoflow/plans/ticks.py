@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chronoflow.operators.timers import buffer_and_flush, early_firing_counts, reminders
 from chronoflow.operators.watermarks import window_lateness, with_event_time_watermark
 from chronoflow.operators.windows import tumbling
+from chronoflow.sources.files import set_aside
 from chronoflow.sources.lines import Parsed, parse_tick_lines
 from chronoflow.sources.tables import read_table
 
@@ -22,8 +23,10 @@ def tick_lines(spark: SparkSession, root: str) -> Parsed:
 
 
 def ingest_tick_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed ``(line_id, key, ts)`` rows of every readable tick line."""
-    return tick_lines(spark, root).valid
+    """Typed ``(line_id, key, ts)`` rows of every readable tick line; the others go to ``tick_line_rejects``."""
+    parsed = tick_lines(spark, root)
+    set_aside(parsed.rejects, "tick_line_rejects")
+    return parsed.valid
 
 
 def tick_tumbling_count(spark: SparkSession, root: str, size_seconds: float = 10) -> DataFrame:
@@ -47,8 +50,13 @@ def window_late_split_tagged(with_watermark: DataFrame, size_seconds: float = 5)
 
 
 def window_late_output(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per key and 5-second window of the rows whose window was still open at arrival."""
-    return window_late_split(tick_lines(spark, root).valid)[0]
+    """Counts per key and 5-second window of the rows whose window was still open at arrival.
+
+    The rows that came later go to ``late_ticks``.
+    """
+    counts, late = window_late_split(tick_lines(spark, root).valid)
+    set_aside(late, "late_ticks")
+    return counts
 
 
 def allowed_lateness(ticks: DataFrame, size_seconds: float = 5, delay_seconds: float = 5,
@@ -79,6 +87,22 @@ def allowed_lateness_counts(spark: SparkSession, root: str) -> DataFrame:
     return allowed_lateness(tick_lines(spark, root).valid)
 
 
+def window_results(counts: DataFrame) -> DataFrame:
+    """Every result that each window of :func:`allowed_lateness` emits, in order.
+
+    The first counts all on-time rows (or the first late one, if there are none); each further late row within
+    grace emits a corrected result.
+    """
+    first = F.greatest(F.col("cnt") - F.col("late_updates"), F.lit(1).cast("bigint"))
+    return counts.select("key", "window_start", F.posexplode(F.sequence(first, "cnt")).alias("_nth", "cnt")).select(
+        "key", "window_start", (F.col("_nth") + 1).cast("bigint").alias("result_no"), (F.col("_nth") > 0).alias("is_update"), "cnt")
+
+
+def window_result_updates(spark: SparkSession, root: str) -> DataFrame:
+    """First and corrected 5-second counts per key, with 5 s delay and 5 s grace."""
+    return window_results(allowed_lateness_counts(spark, root))
+
+
 def early_firing(ticks: DataFrame, size_seconds: float = 10) -> DataFrame:
     return early_firing_tagged(with_event_time_watermark(ticks, "ts", "line_id", 0.0), size_seconds)
 
@@ -146,6 +170,15 @@ SELECT key, make_timestamp(ws) AS window_start, count(*) FILTER (WHERE tag <> 'd
 FROM c GROUP BY key, ws HAVING count(*) FILTER (WHERE tag <> 'dropped') > 0
 """
 
+WINDOW_RESULT_UPDATES_SQL = _TICK_WM_SQL + """,
+c AS (SELECT key, line_id, us // 5000000 * 5000000 AS ws, mx IS NULL OR us // 5000000 * 5000000 + 5000000 > mx - 5000000 AS on_time
+      FROM w WHERE mx IS NULL OR us // 5000000 * 5000000 + 10000000 > mx - 5000000),
+n AS (SELECT key, ws, row_number() OVER (PARTITION BY key, ws ORDER BY line_id) AS cnt,
+             count(*) FILTER (WHERE on_time) OVER (PARTITION BY key, ws) AS first_cnt FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY key, ws ORDER BY cnt) AS result_no FROM n WHERE cnt >= first_cnt)
+SELECT key, make_timestamp(ws) AS window_start, result_no, result_no > 1 AS is_update, cnt FROM r
+"""
+
 EARLY_FIRING_COUNTS_SQL = _TICK_WM_SQL + """,
 k AS (SELECT key, us, us // 10000000 * 10000000 AS ws FROM w
       WHERE mx IS NULL OR us // 10000000 * 10000000 + 10000000 > mx),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoflow.operators.ordered import range_bucket, running_sum
+from chronoflow.sources.files import set_aside
 from chronoflow.sources.lines import Parsed, parse_visit_lines
 from chronoflow.sources.tables import read_table
 
@@ -19,8 +20,10 @@ def visit_lines(spark: SparkSession, root: str) -> Parsed:
 
 
 def ingest_visit_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed ``(line_id, user_id, day, ts, url)`` rows of every readable visit line."""
-    return visit_lines(spark, root).valid
+    """Typed ``(line_id, user_id, day, ts, url)`` rows of every readable visit line; the others go to ``visit_line_rejects``."""
+    parsed = visit_lines(spark, root)
+    set_aside(parsed.rejects, "visit_line_rejects")
+    return parsed.valid
 
 
 def running_distinct_urls(visits: DataFrame, rows_per_bucket: int = 500_000) -> DataFrame:

@@ -28,6 +28,7 @@ CASES = [
     ("tick_tumbling_count", ticks.tick_tumbling_count, ticks.TICK_TUMBLING_COUNT_SQL),
     ("window_late_output", ticks.window_late_output, ticks.WINDOW_LATE_OUTPUT_SQL),
     ("allowed_lateness_counts", ticks.allowed_lateness_counts, ticks.ALLOWED_LATENESS_COUNTS_SQL),
+    ("window_result_updates", ticks.window_result_updates, ticks.WINDOW_RESULT_UPDATES_SQL),
     ("early_firing_counts", ticks.early_firing_counts_job, ticks.EARLY_FIRING_COUNTS_SQL),
     ("event_time_reminders", ticks.event_time_reminders, ticks.EVENT_TIME_REMINDERS_SQL),
     ("buffer_and_flush", ticks.buffer_and_flush_job, ticks.BUFFER_AND_FLUSH_SQL),
