@@ -69,25 +69,27 @@ def _join_carry(df: DataFrame, carry: DataFrame, on: list[str], n_summary: int |
     return df.join(carry, same, "left").drop(*(f"_of_{c}" for c in on))
 
 
-def running_max_before(df: DataFrame, value_col: str, order: str | Sequence[str], bucket: Column,
-                       out_col: str, keys: str | Sequence[str] = (), n_buckets: int | None = None) -> DataFrame:
-    """Add ``out_col``: the largest ``value_col`` among earlier rows (same keys).
+def running_max_before(df: DataFrame, value_col: str | Sequence[str], order: str | Sequence[str], bucket: Column,
+                       out_col: str | Sequence[str], keys: str | Sequence[str] = (),
+                       n_buckets: int | None = None) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among earlier rows (same keys); lists of both share one pass.
 
     "Earlier" means strictly before in ``order``; the first row gets null.  With
     no keys this is a stream-wide running maximum, the batch form of an
     event-time watermark.  ``n_buckets`` (when known and no keys are given)
     bounds the summary size so that it can be broadcast.
     """
-    keys, order = _cols(keys), _cols(order)
+    keys, order, values, names = _cols(keys), _cols(order), _cols(value_col), _cols(out_col)
     b = df.withColumn(BUCKET, bucket)
-    inner = F.max(value_col).over(
-        Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    b = b.withColumn("_inner", inner)
-    summary = b.groupBy(*keys, BUCKET).agg(F.max(value_col).alias("_bmax"))
-    carry = summary.select(*keys, BUCKET, F.max("_bmax").over(
-        Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    outer = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy(*keys, BUCKET).agg(*[F.max(v).alias(f"_carry_{i}") for i, v in enumerate(values)])
+    carry = summary.select(*keys, BUCKET, *[F.max(f"_carry_{i}").over(outer).alias(f"_carry_{i}")
+                                            for i in range(len(values))])
+    b = b.select("*", *[F.max(v).over(inner).alias(f"_inner_{i}") for i, v in enumerate(values)])
     out = _join_carry(b, carry, [*keys, BUCKET], n_buckets if not keys else None)
-    return out.withColumn(out_col, F.greatest("_inner", "_carry")).drop("_inner", "_carry", BUCKET)
+    out = out.withColumns({name: F.greatest(f"_inner_{i}", f"_carry_{i}") for i, name in enumerate(names)})
+    return out.drop(BUCKET, *[f"_{part}_{i}" for part in ("inner", "carry") for i in range(len(values))])
 
 
 def running_sum(df: DataFrame, value: Column | str, order: str | Sequence[str], bucket: Column,

@@ -57,10 +57,14 @@ def daily_distinct_pages_totals_batch(spark: SparkSession, root: str) -> DataFra
     return daily_distinct_totals(visit_lines(spark, root).valid)
 
 
-def daily_distinct_pages_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct URLs per (user, day) from a fixed-size HyperLogLog++ sketch per key."""
+def daily_distinct_pages_approx(spark: SparkSession, root: str, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct URLs per (user, day) from one sketch per key.
+
+    A sketch starts small and never exceeds ``2 ** log2_size`` bytes; its standard error is then about 0.8 %.
+    """
     visits = visit_lines(spark, root).valid
-    return visits.groupBy("user_id", "day").agg(F.approx_count_distinct("url", rsd).alias("approx_urls"))
+    return visits.groupBy("user_id", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", log2_size)).alias("approx_urls"))
 
 
 # Expected results as SQL for DuckDB, with the tables registered as views under their names.
@@ -90,10 +94,15 @@ SELECT user_id, day, count(DISTINCT url) AS distinct_urls, count(*) AS visits FR
 """
 
 
-def distinct_totals_stream(visits: DataFrame) -> DataFrame:
-    """Streaming-safe exact totals: the set of URLs per (user, day) lives in the aggregation state."""
-    return visits.groupBy("user_id", "day").agg(F.size(F.collect_set("url")).cast("long").alias("distinct_urls"),
-                                                F.count(F.lit(1)).alias("visits"))
+def visits_per_url(visits: DataFrame) -> DataFrame:
+    """Visits per (user, day, url).  On a stream the state is one small row per URL, spread over all tasks."""
+    return visits.groupBy("user_id", "day", "url").agg(F.count(F.lit(1)).alias("visits"))
+
+
+def totals_of_urls(per_url: DataFrame) -> DataFrame:
+    """Distinct URLs and visits per (user, day) from the result of :func:`visits_per_url`."""
+    return per_url.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("distinct_urls"),
+                                                 F.sum("visits").alias("visits"))
 
 
 def daily_distinct_pages_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +110,7 @@ def daily_distinct_pages_totals(spark: SparkSession, root: str) -> DataFrame:
     from chronoflow.streaming.runner import final_result, table_stream
 
     visits = parse_visit_lines(table_stream(spark, root, "visit_lines")).valid
-    return final_result(spark, distinct_totals_stream(visits), "daily_distinct_pages_totals", mode="complete")
+    return totals_of_urls(final_result(spark, visits_per_url(visits), "daily_distinct_pages_totals", mode="complete"))
 
 
 def visits_from_topics(spark: SparkSession, topic_folder: str, topics: list[str], streaming: bool = True):

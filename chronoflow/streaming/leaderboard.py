@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from chronoflow.plans.clicks import views_of
 
 
-def _top(entries: str, n: int):
-    return F.slice(F.sort_array(F.collect_list(entries)), 1, n)
-
-
 def streaming_leaderboard(clicks: DataFrame, size: str = "60 minutes", slide: str = "5 minutes",
                           delay: str = "10 seconds", n: int = 20, buckets: int = 64) -> DataFrame:
     """Top ``n`` items per sliding window of a click stream: window_end, rank, item_id, cnt."""

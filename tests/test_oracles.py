@@ -41,6 +41,8 @@ CASES = [
     ("sensor_proctime_sliding_count", sensors.sensor_proctime_sliding_count, sensors.SENSOR_PROCTIME_SLIDING_COUNT_SQL),
     ("latest_temperature_upsert", sensors.latest_temperature_upsert, sensors.LATEST_TEMPERATURE_UPSERT_SQL),
     ("rising_temperature_alerts", sensors.rising_temperature_alerts, sensors.RISING_TEMPERATURE_ALERTS_SQL),
+    ("rising_temperature_alerts_stream", sensors.rising_temperature_alerts_stream,
+     sensors.RISING_TEMPERATURE_ALERTS_STREAM_SQL),
     ("proctime_reminders", sensors.proctime_reminders, sensors.PROCTIME_REMINDERS_SQL),
     ("convert_sensor_epochs", sensors.convert_sensor_epochs, sensors.CONVERT_SENSOR_EPOCHS_SQL),
     ("sensor_sql_filter", sensors.sensor_sql_filter, sensors.SENSOR_SQL_FILTER_SQL),
