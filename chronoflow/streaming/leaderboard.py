@@ -11,10 +11,12 @@ the watermark, as in the batch form; the watermark advances per micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoflow.plans.clicks import views_of
+from chronoflow.plans.clicks import decode_click_messages, decode_ranked, encode_ranked, views_of
+from chronoflow.sources.topics import read_topic
+from chronoflow.streaming.runner import run_append
 
 
 def streaming_leaderboard(clicks: DataFrame, size: str = "60 minutes", slide: str = "5 minutes",
@@ -33,3 +35,30 @@ def streaming_leaderboard(clicks: DataFrame, size: str = "60 minutes", slide: st
     out = per_window.select(F.col("we2.end").alias("window_end"), F.posexplode("top").alias("pos", "e"))
     return out.select("window_end", (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.item_id").alias("item_id"),
                       F.col("e.cnt").alias("cnt"))
+
+
+def rank_new_messages(spark: SparkSession, clicks_folder: str, folder: str) -> None:
+    """Rank the click messages that have come to the topic ``clicks`` since the last call, in one micro-batch.
+
+    Ranked items of closed windows are published as JSON to the topic ``ranks`` in ``<folder>/ranks``, and messages
+    that cannot be decoded go to ``<folder>/undecoded``.  Progress and open windows are kept in checkpoints under
+    ``folder``, so a call after a failure goes on where the last one stopped.
+    """
+    clicks, undecoded = decode_click_messages(read_topic(spark, clicks_folder, ["clicks"], streaming=True))
+    ranks = encode_ranked(streaming_leaderboard(clicks)).select(
+        F.lit("ranks").alias("topic"), "value", F.lit(None).cast("bigint").alias("offset"))
+    for name, rows in (("ranks", ranks), ("undecoded", undecoded)):
+        run_append(rows, f"{folder}/{name}", f"{folder}/{name}_checkpoint").awaitTermination()
+
+
+def published_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranked items that :func:`rank_new_messages` has published."""
+    return decode_ranked(read_topic(spark, f"{folder}/ranks", ["ranks"]))[0]
+
+
+def leaderboard_differences(live: DataFrame, exact: DataFrame) -> DataFrame:
+    """The (window end, rank) places where two leaderboards do not agree, with both entries."""
+    entry = F.struct("item_id", "cnt")
+    both = live.select("window_end", "rank", entry.alias("live")).join(
+        exact.select("window_end", "rank", entry.alias("exact")), ["window_end", "rank"], "full")
+    return both.where(~F.col("live").eqNullSafe(F.col("exact")))
