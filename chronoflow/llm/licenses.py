@@ -3,48 +3,30 @@
 Templates and documents are cut into overlapping windows of word shingles.  A window's MinHash values, one per
 band, look up the templates that may occur there: windows that agree in half their shingles collide with a
 chance of 1 - 0.5^8, over 99 %, and equal ones always.  Each retrieved template is then verified by its exact
-containment: the share of its shingles that the text around the window holds.
+containment: the share of its shingles that the text around the window holds.  Templates too short for a shingle
+are looked up as a whole.  Of the templates that explain the same words, the one that explains most gives the name.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoflow.llm.text import mix, pieces, shingles, word_hashes
+from chronoflow.llm.license_notices import WORD, notices
+from chronoflow.llm.text import SHINGLE_WORDS, mix, pieces, shingles, word_hashes
 from chronoflow.sources.tables import read_table
 
 BANDS = 8
 CONTAINMENT = 0.8
-WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-
-#: Public license notices and characteristic paragraphs: (SPDX identifier, text).
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
-                   "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                     "following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-                "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-            "files (the \"Software\"), to deal in the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+
+#: Public license notices and characteristic paragraphs: (license, text).  Those of fewer words than a shingle are apart.
+_ALL = notices()
+TEMPLATES = [(name, text) for name, text in _ALL if len(WORD.findall(text)) >= SHINGLE_WORDS]
+SHORT_TEMPLATES = [(name, text) for name, text in _ALL if len(WORD.findall(text)) < SHINGLE_WORDS]
 
 
 def window_minima(hashes: np.ndarray, length: int, band: int) -> np.ndarray:
@@ -62,9 +44,17 @@ class Templates:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        hashes, begin = shingles(*word_hashes(pa.array([text for _, text in templates], pa.string()))[:2])
-        self.sets = [np.unique(hashes[a:b]) for a, b in zip(begin, begin[1:])]
-        self.sizes = np.diff(begin)
+        words, first = word_hashes(pa.array([text for _, text in templates], pa.string()))[:2]
+        hashes, begin = shingles(words, first)
+        found = [np.unique(hashes[a:b], return_index=True) for a, b in zip(begin, begin[1:])]
+        self.sets, self.places = [f[0] for f in found], [f[1] for f in found]
+        #: Templates of fewer words than a shingle, by their number of words and the hash of all of them.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for t in np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < SHINGLE_WORDS)):
+            size = int(first[t + 1] - first[t])
+            whole = int(shingles(words[first[t]:first[t + 1]], np.array([0, size]), size)[0][0])
+            self.short.setdefault(size, {}).setdefault(whole, []).append(int(t))
+        self.sizes = np.where(np.diff(first) >= SHINGLE_WORDS, np.diff(begin), 0)
         self.bands: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         # Windows half apart: one always lies within an occurrence of one and a half times their length.
         lengths = np.array([1 << max(0, int(2 * (n + 1) / 3).bit_length() - 1) for n in self.sizes])
@@ -92,28 +82,91 @@ class Templates:
                     out.update((int(at) * step, int(t)) for t in of[first[at]:last])
         return out
 
-    def matches(self, hashes: np.ndarray, begin: np.ndarray) -> list[tuple[int, int, int, int, float]]:
-        """Verified occurrences: (text, template, first shingle, last shingle, containment), the best of each template per text.
-
-        Where occurrences overlap, only those with the greatest containment count.
-        """
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    def occurrences(self, hashes: np.ndarray, template: int) -> Iterator[tuple[np.ndarray, float]]:
+        """Places of the template's shingles in each verified copy within ``hashes``, and the copy's containment."""
+        own, reach = self.sets[template], int(self.sizes[template]) + SHINGLE_WORDS - 1
+        at = np.flatnonzero(np.isin(hashes, own))
+        which = np.searchsorted(own, hashes[at])
+        # Shingles of one copy agree on where it begins, up to the words that it adds or leaves out.
+        start = at - self.places[template][which]
+        order = np.argsort(start, kind="stable")
+        at, which, start = at[order], which[order], start[order]
+        ends, i = np.searchsorted(start, start + reach), 0
+        while i < len(at):
+            share = len(np.unique(which[i:ends[i]])) / len(own) if ends[i] - i >= CONTAINMENT * len(own) else 0.0
+            if share < CONTAINMENT:
+                i += 1
+                continue
+            by_place = np.argsort(at[i:ends[i]])
+            places, held = at[i:ends[i]][by_place], which[i:ends[i]][by_place]
+            # Shingles at either end that the copy holds again further in are not part of it.
+            times, low, high = np.bincount(held), 0, len(held) - 1
+            while times[held[low]] > 1:
+                times[held[low]] -= 1
+                low += 1
+            while times[held[high]] > 1:
+                times[held[high]] -= 1
+                high -= 1
+            yield places[low:high + 1], share
+            i = int(ends[i])
+
+    def verified(self, hashes: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, int, float]]:
+        """(text, template, words held, length of what agrees, containment) of every copy of the templates that have shingles."""
+        near = defaultdict(list)
         for at, template in sorted(self.candidates(hashes)):
             text = int(np.searchsorted(begin, at, "right")) - 1
             reach = int(self.sizes[template]) + 2
             low, high = max(int(begin[text]), at - reach), min(int(begin[text + 1]), at + 2 * reach)
-            held = np.flatnonzero(np.isin(hashes[low:high], self.sets[template]))
-            share = len(np.unique(hashes[low:high][held])) / len(self.sets[template])
-            if share >= CONTAINMENT and share > best.get((text, template), (0.0,))[0]:
-                best[text, template] = share, low + int(held[0]) - int(begin[text]), low + int(held[-1]) - int(begin[text])
-        kept: dict[int, list[tuple[int, int, int, float]]] = {}
-        for (text, template), (share, a, b) in sorted(best.items(), key=lambda x: -x[1][0]):
-            if all(share == other or b < low or a > high for _, low, high, other in kept.get(text, [])):
-                kept.setdefault(text, []).append((template, a, b, share))
-        return [(text, *match) for text, found in kept.items() for match in found]
-
-
-def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+            parts = near[text, template]
+            if parts and low <= parts[-1][1]:
+                parts[-1][1] = max(high, parts[-1][1])
+            else:
+                parts.append([low, high])
+        for (text, template), parts in near.items():
+            for low, high in parts:
+                for places, share in self.occurrences(hashes[low:high], template):
+                    words = np.unique(places[:, None] + np.arange(SHINGLE_WORDS)) + low - int(begin[text])
+                    yield text, template, words, round(share * len(self.sets[template])) + SHINGLE_WORDS - 1, share
+
+    def short_notices(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, int, float]]:
+        """The same for templates of fewer words than a shingle, which have to occur as they are."""
+        for size, templates in self.short.items():
+            hashes, begin = shingles(words, first, size)
+            for at in np.flatnonzero(np.isin(hashes, np.array(list(templates), np.uint64))):
+                text = int(np.searchsorted(begin, at, "right")) - 1
+                for template in templates[int(hashes[at])]:
+                    yield text, template, np.arange(size) + int(at - begin[text]), size, 1.0
+
+    def matches(self, hashes: np.ndarray, begin: np.ndarray, words: np.ndarray | None = None,
+                first: np.ndarray | None = None) -> list[tuple[int, int, int, int, float]]:
+        """Verified occurrences: (text, template, first word, last word, containment), the best of each template per text.
+
+        ``words`` and ``first`` are needed for templates of fewer words than a shingle.  Of occurrences that share
+        words, those that agree at the greatest length count, then those with the greatest containment; equally
+        good ones count once per license.
+        """
+        best = {}
+        for match in [*self.verified(hashes, begin), *(self.short_notices(words, first) if words is not None else ())]:
+            if match[3:] > best.get(match[:2], (0, 0, 0, 0, 0.0))[3:]:
+                best[match[:2]] = match
+        found = best.values()
+        holders: dict[tuple[int, int], tuple[tuple[int, float], set[str]]] = {}
+        kept = []
+        for text, template, held, length, share in sorted(found, key=lambda x: (-x[3], -x[4], x[0], x[1], x[2][0])):
+            rank, name, places = (length, share), self.names[template], [(text, w) for w in held.tolist()]
+            others = [holders[p] for p in places if p in holders]
+            if any(best != rank or name in names for best, names in others):
+                continue
+            for _, names in others:
+                names.add(name)
+            own = (rank, {name})
+            for p in places:
+                holders.setdefault(p, own)
+            kept.append((text, template, int(held[0]), int(held[-1]), share))
+        return sorted(kept)
+
+
+def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES + SHORT_TEMPLATES) -> DataFrame:
     """License texts found in whole documents: (doc_id, license, template, containment, passage), one row per template and row.
 
     ``template`` numbers the entry of ``templates``; ``passage`` is the text from the first to the last shared word.
@@ -124,11 +177,11 @@ def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
         for piece in pieces(batches, "text"):
             words, first, _, _ = word_hashes(piece.column("text"))
             hashes, begin = shingles(words, first)
-            rows, found = [], index.matches(hashes, begin)
+            rows, found = [], index.matches(hashes, begin, words, first)
             for text, template, a, b, share in found:
                 whole = piece.column("text")[text].as_py()
                 spans = [m.span() for m in WORD.finditer(whole)]
-                rows.append((text, index.names[template], template, share, whole[spans[a][0]:spans[min(b + 4, len(spans) - 1)][1]]))
+                rows.append((text, index.names[template], template, share, whole[spans[a][0]:spans[min(b, len(spans) - 1)][1]]))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int32()),

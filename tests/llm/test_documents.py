@@ -235,3 +235,39 @@ def test_every_template_finds_itself():
         for lead in range(12):
             hashed = near_duplicates.shingles(*near_duplicates.word_hashes(pa.array([f"{words(rng, lead)} {text} {words(rng, 9)}"]))[:2])
             assert number in {m[1] for m in index.matches(*hashed)}
+
+
+def test_near_identical_licenses_get_their_own_names(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution.
+        {}THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    third = "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from " \
+            "this software without specific prior written permission.\n"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted{}"
+    texts = {
+        gnu.format("program", "General", 2): "GPL-2.0", gnu.format("program", "General", 3): "GPL-3.0",
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1", gnu.format("program", "Lesser General", 3): "LGPL-3.0",
+        gnu.format("program", "Affero General", 3): "AGPL-3.0", bsd.format(""): "BSD-2-Clause", bsd.format(third): "BSD-3-Clause",
+        isc.format(", provided that the above copyright notice and this permission notice appear in all copies."): "ISC",
+        isc.format('.\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'): "0BSD",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "See https://creativecommons.org/licenses/by-nd/4.0/.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "https://creativecommons.org/publicdomain/zero/1.0/": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: MIT-0": "MIT-0"}
+    filler = words(random.Random(6), 40)
+    got = licenses.license_matches(documents(spark, [f"{filler}\n{text}\n{filler}" for text in texts])).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(texts.values()))
+
+
+def test_notices_shorter_than_a_shingle(spark):
+    filler = words(random.Random(7), 40)
+    texts = [f"{filler}. All rights reserved. {filler}", "All Rights Reserved", "all rights", f"{filler} all other rights reserved"]
+    got = licenses.license_matches(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.passage) for r in got) == [(0, "All rights reserved"), (1, "All Rights Reserved")]
