@@ -139,17 +139,13 @@ class Templates:
 
     def matches(self, hashes: np.ndarray, begin: np.ndarray, words: np.ndarray | None = None,
                 first: np.ndarray | None = None) -> list[tuple[int, int, int, int, float]]:
-        """Verified occurrences: (text, template, first word, last word, containment), the best of each template per text.
+        """Verified occurrences: (text, template, first word, last word, containment), all of each template.
 
         ``words`` and ``first`` are needed for templates of fewer words than a shingle.  Of occurrences that share
         words, those that agree at the greatest length count, then those with the greatest containment; equally
         good ones count once per license.
         """
-        best = {}
-        for match in [*self.verified(hashes, begin), *(self.short_notices(words, first) if words is not None else ())]:
-            if match[3:] > best.get(match[:2], (0, 0, 0, 0, 0.0))[3:]:
-                best[match[:2]] = match
-        found = best.values()
+        found = [*self.verified(hashes, begin), *(self.short_notices(words, first) if words is not None else ())]
         holders: dict[tuple[int, int], tuple[tuple[int, float], set[str]]] = {}
         kept = []
         for text, template, held, length, share in sorted(found, key=lambda x: (-x[3], -x[4], x[0], x[1], x[2][0])):
@@ -167,7 +163,7 @@ class Templates:
 
 
 def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES + SHORT_TEMPLATES) -> DataFrame:
-    """License texts found in whole documents: (doc_id, license, template, containment, passage), one row per template and row.
+    """License texts found in whole documents: (doc_id, license, template, containment, passage), one row per occurrence and row.
 
     ``template`` numbers the entry of ``templates``; ``passage`` is the text from the first to the last shared word.
     Null and empty texts have no matches, and equal rows have equal ones.

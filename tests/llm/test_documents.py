@@ -271,3 +271,10 @@ def test_notices_shorter_than_a_shingle(spark):
     texts = [f"{filler}. All rights reserved. {filler}", "All Rights Reserved", "all rights", f"{filler} all other rights reserved"]
     got = licenses.license_matches(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.passage) for r in got) == [(0, "All rights reserved"), (1, "All Rights Reserved")]
+
+
+def test_repeated_notices_are_all_kept(spark):
+    filler, notice = words(random.Random(9), 60), licenses.TEMPLATES[1][1]
+    text = f"{notice}\n{notice}\n{filler}\nReleased under the MIT License. {filler} {notice} Released under the MIT License."
+    got = licenses.license_matches(documents(spark, [text])).collect()
+    assert sorted(r.passage for r in got) == ["Released under the MIT License"] * 2 + [notice.rstrip(".")] * 3
