@@ -12,17 +12,20 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronoflow.llm.linear import BUCKETS, counted_features, features, hashed_share, minibatches, scatter
+from chronoflow.llm.linear import BUCKETS, counted_features, features, minibatches, scatter
 from chronoflow.llm.quality import held_out
 from chronoflow.llm.text import pieces, sums_by_text
 from chronoflow.sources.tables import read_table
 
-#: Most documents used for training, shared evenly by the languages, and the longest of them in characters.
+#: Distinct texts used for training, shared evenly by the languages, but at least so many of each that has them.
 SAMPLE = 3000
+LEAST = 20
+#: Longer texts are used where a language has too few others, by as many characters from passages all over the text.
 SAMPLE_CHARS = 5_000
+PASSAGES = 5
 SIZES = (2, 3)
 #: The best language has to be this likely against the second, or the text is ambiguous.
 CLEAR = 0.6
@@ -41,8 +44,10 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def train(rows: pa.Table, classes: np.ndarray, codes: np.ndarray, epochs: int = 3, rate: float = 0.5) -> np.ndarray:
-    """Weights (feature, position) of the binary classifiers."""
+    """Weights (feature, position) of the binary classifiers.  Texts of a class with fewer than ``LEAST`` are repeated."""
     counted = counted_features(rows, SIZES, words=False, lower=True)
+    again = np.repeat(np.arange(len(classes)), -(-LEAST // np.minimum(np.bincount(classes), LEAST)[classes]))
+    counted, classes = [counted[i] for i in again], classes[again]
     weights, seen = np.zeros((BUCKETS, codes.shape[1])), np.full((BUCKETS, 1), 1e-8)
     for texts, buckets, owner, part in minibatches(counted, 64, epochs):
         margin = np.stack([np.bincount(owner, weights[buckets, k] * part, len(texts)) for k in range(codes.shape[1])], axis=1)
@@ -64,20 +69,33 @@ def decode(margins: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, chance.max(axis=1), two[:, 0] < CLEAR * two.sum(axis=1) if len(codes) > 1 else np.zeros(len(best), bool)
 
 
+def excerpt(text: Column) -> Column:
+    """The text, or evenly spaced passages of it if it is longer than ``SAMPLE_CHARS``."""
+    size, length = SAMPLE_CHARS // PASSAGES, F.char_length(text)
+    starts = [F.floor((length - size) * (k / (PASSAGES - 1))).cast("int") + 1 for k in range(PASSAGES)]
+    return F.when(length <= SAMPLE_CHARS, text).otherwise(F.concat_ws("\n", *(text.substr(start, F.lit(size)) for start in starts)))
+
+
+def training_texts(docs: DataFrame, each: int) -> DataFrame:
+    """Up to ``each`` distinct texts of every language in ``docs`` (text, lang), short ones first; the same on a rerun."""
+    keyed = docs.select("lang", "text", F.xxhash64("text").alias("text_key"))
+    order = Window.partitionBy("lang").orderBy("long", "text_key")
+    # Only keys are ranked; texts follow them, one for each group of copies.
+    taken = keyed.select("lang", "text_key", (F.char_length("text") > SAMPLE_CHARS).alias("long")).distinct().withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= each).select("lang", "text_key")
+    found = keyed.join(F.broadcast(taken), ["lang", "text_key"]).select("lang", "text_key", excerpt(F.col("text")).alias("text"))
+    return found.groupBy("lang", "text_key").agg(F.min("text").alias("text")).select("text", "lang")
+
+
 def fit(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages (sorted) and weights, trained on a bounded sample of ``docs`` (text, lang)."""
-    known = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.char_length("text").between(1, SAMPLE_CHARS))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
+    """All languages of ``docs`` (text, lang), sorted, and weights trained on a bounded sample of their texts."""
+    known = docs.select("text", "lang").where(F.col("lang").isNotNull() & (F.char_length("text") > 0))
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    if not languages:
         return [], np.zeros((BUCKETS, 0), np.float32)
-    each = max(1, SAMPLE // len(counts))
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, each / n))))
-    rows = known.where(hashed_share(F.col("text"), share[F.col("lang")])).limit(2 * SAMPLE).toArrow().sort_by(
-        [("text", "ascending"), ("lang", "ascending")])
-    languages = sorted(counts)
-    classes = np.array([languages.index(x) for x in rows.column("lang").to_pylist()], np.int64)
-    if not len(classes):
-        return languages, np.zeros((BUCKETS, codewords(len(languages)).shape[1]), np.float32)
+    rows = training_texts(known, max(LEAST, SAMPLE // len(languages))).toArrow().sort_by([("text", "ascending"), ("lang", "ascending")])
+    number = {lang: k for k, lang in enumerate(languages)}
+    classes = np.array([number[x] for x in rows.column("lang").to_pylist()], np.int64)
     return languages, train(rows, classes, codewords(len(languages)))
 
 

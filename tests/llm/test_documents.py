@@ -187,6 +187,22 @@ def test_classifiers_take_odd_rows(spark):
     assert len(scores) == 5 and all(0 <= r.quality_score <= 1 for r in scores)
 
 
+def test_every_language_is_learned(spark):
+    """One language has only long texts, the others only copies of one text each."""
+    rng = random.Random(11)
+
+    def spoken(letters, n):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy", "aeiou", "bdfhj"]
+    copied = spark.createDataFrame([(f"l{k}", spoken(own, 50)) for k, own in enumerate(letters)], "lang string, text string")
+    books = spark.createDataFrame([("book", spoken("ckmpz", 2_000)) for _ in range(2)], copied.schema)
+    model = language.fit(copied.crossJoin(spark.range(1_500)).drop("id").union(books))
+    assert model[0] == ["book", *(f"l{k}" for k in range(7))]
+    got = language.identify(documents(spark, [spoken(own, 30) for own in ["ckmpz", *letters]]), *model).collect()
+    assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)] == model[0]
+
+
 def test_codewords_correct_a_wrong_position():
     codes = language.codewords(40)
     assert len({tuple(c) for c in codes.tolist()}) == 40
