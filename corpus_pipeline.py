@@ -30,9 +30,16 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate class; rows without a doc_id stay."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    """Keep the document with the smallest doc_id of each near-duplicate class and of all equal texts without words.
+
+    Documents that lost all their lines are equal texts, so one of them stays.  Rows without a doc_id or a text stay.
+    """
+    wordless = F.coalesce(~F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+    worded, bare = docs.where(~wordless), docs.where(wordless & F.col("doc_id").isNotNull())
+    first = near_duplicate_classes(worded).where("doc_id = class_id").select("doc_id").distinct()
+    kept = worded.join(first, "doc_id", "left_semi").select(*docs.columns)
+    alone = bare.join(bare.groupBy("text").agg(F.min("doc_id").alias("doc_id")), ["text", "doc_id"], "left_semi").select(*docs.columns)
+    return kept.union(alone).union(docs.where("doc_id IS NULL"))
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,10 @@ def test_every_stage_keeps_the_columns(spark):
         assert docs.columns == columns and docs.count() > 100
     last = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert last.count() == docs.count() and last.where("NOT restored").count() == 0
+
+
+def test_equal_texts_without_words_are_one_group(spark):
+    rows = [(4, ""), (2, ""), (3, ""), (5, " -\n"), (6, None), (7, None), (None, ""), (8, "some words"), (9, "some words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(2, ""), (5, " -\n"), (6, None), (7, None), (None, ""), (8, "some words")], key=str)
