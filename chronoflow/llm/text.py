@@ -6,7 +6,7 @@ Everything works on the UTF-8 bytes of a bounded piece of a batch, so memory fol
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +63,17 @@ def _prefix(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, _powers[1]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all lower-cased words; each text's first word index; byte start and end of each word."""
-    data, offsets = text_bytes(pc.utf8_lower(texts))
+def word_hashes(texts: pa.Array, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower,
+                word_bytes: np.ndarray = _WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all lower-cased words; each text's first word index; byte start and end of each word.
+
+    ``word_bytes`` tells for every byte value whether it belongs to a word.
+    """
+    data, offsets = text_bytes(lower(texts))
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _WORD_BYTES[data]
+    inside[:-1] = word_bytes[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[offsets] = True
     before = np.concatenate([[False], inside[:-1]])
