@@ -27,9 +27,9 @@ LEAST = 80
 #: Bytes of the anchors or candidates of one task group; it has at least so many candidates if there are enough.
 CELL_BYTES, LEAST_ROWS = 1 << 22, 2048
 #: Anchors and candidates joined at a time, components added between two looks at the bounds, bytes of exact scores at a time.
-ANCHORS, CANDIDATES, STEP, EXACT_BYTES = 64, 4096, 16, 1 << 24
+ANCHORS, CANDIDATES, STEP, EXACT_BYTES = 64, 4096, 32, 1 << 24
 #: Thresholds for positives as shares of the product of lengths; those for negatives as shares of the positive's score.
-POSITIVE_LEVELS, NEGATIVE_LEVELS = (0.5, 0.35, 0.2, -np.inf), (0.95, 0.9, 0.85, 0.0)
+POSITIVE_LEVELS, NEGATIVE_LEVELS = (0.3, -np.inf), (0.92, 0.0)
 
 
 def tail_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -56,7 +56,8 @@ def threshold_join(queries: np.ndarray, candidates: np.ndarray, thresholds: np.n
         end = min(start + STEP, width)
         listed = np.searchsorted(-posted, -start, "left")  # candidates that are posted under this component
         partial[:, :listed] += q[:, start:end] @ c[:listed, start:end].T
-        rest = q_tail[:, np.minimum(end, posted)] * c_tail[place, np.minimum(end, posted)]
+        gone = np.minimum(end, posted)
+        rest = (q_tail[:, gone] if len(gone) and gone.min() < end else q_tail[:, end:end + 1]) * c_tail[place, gone]
         keep = (partial + rest >= wanted).any(0)
         if keep.mean() < 0.8 or end == width:
             place, posted, c, partial, rest = place[keep], posted[keep], c[keep], partial[:, keep], rest[:, keep]
@@ -116,25 +117,36 @@ def positives_of(anchors: dict, rows: dict, most: int) -> tuple[np.ndarray, np.n
 def negatives_of(anchors: dict, rows: dict, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, row, score): the best rows of other labels within the window of each anchor's positive.
 
-    An anchor stands once for each of its positives; equal ones lie side by side.
+    An anchor stands once for each of its positives, each with a window of its own; it is joined once for all of them.
     """
     out = []
     low, high = least_score(anchors["score"]), anchors["score"]
-    for start in range(0, len(high), ANCHORS):
-        own = np.arange(start, min(start + ANCHORS, len(high)))
+    _, first, anchor = np.unique(anchors["vec_id"], return_index=True, return_inverse=True)
+    by_anchor = np.argsort(anchor, kind="stable")
+    for start in range(0, len(first), ANCHORS):
+        own = by_anchor[np.searchsorted(anchor[by_anchor], start):np.searchsorted(anchor[by_anchor], start + ANCHORS)]
         own = own[low[own] <= high[own]]
         for share in NEGATIVE_LEVELS:
             if not len(own):
                 break
-            thresholds = np.maximum(low[own], np.ceil(share * high[own]))
-            a, b, score = _joined(anchors["numbers"][own], rows["numbers"], thresholds)
-            a = own[a]
-            fits = (score <= high[a]) & (score >= low[a]) & (anchors["label"][a] != rows["label"][b]) & (anchors["vec_id"][a] != rows["vec_id"][b])
-            a, b, score = a[fits], b[fits], score[fits]
-            full = (np.bincount(a, minlength=len(high))[own] >= most) | (thresholds <= low[own])
-            best = first_of_each(a, score, b, most)
-            best = best[np.isin(a[best], own[full])]
-            out.append((a[best], b[best], score[best]))
+            least = np.maximum(low[own], np.ceil(share * high[own]))
+            joined, begin = np.unique(anchor[own], return_index=True)
+            a, b, score = _joined(anchors["numbers"][first[joined]], rows["numbers"], np.minimum.reduceat(least, begin))
+            other = (anchors["label"][first[joined]][a] != rows["label"][b]) & (anchors["vec_id"][first[joined]][a] != rows["vec_id"][b])
+            a, b, score = a[other], b[other], score[other]
+            windows = np.diff(np.append(begin, len(own)))
+            found = []
+            for k in range(windows.max()):  # the k-th window of each anchor
+                at = np.flatnonzero(windows[a] > k)
+                window = begin[a[at]] + k
+                fits = (score[at] <= high[own[window]]) & (score[at] >= least[window])
+                at, window = at[fits], window[fits]
+                best = first_of_each(window, score[at], b[at], most)
+                found.append((window[best], b[at[best]], score[at[best]]))
+            window, b, score = (np.concatenate([f[i] for f in found]) for i in range(3))
+            full = (np.bincount(window, minlength=len(own)) >= most) | (least <= low[own])
+            done = full[window]
+            out.append((own[window[done]], b[done], score[done]))
             own = own[~full]
     return tuple(np.concatenate([o[k] for o in out]) for k in range(3)) if out else (np.zeros(0, np.int64),) * 3
 
