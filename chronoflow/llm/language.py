@@ -12,10 +12,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronoflow.llm.linear import BUCKETS, counted_features, features, minibatches, scatter
+from chronoflow.llm.linear import BUCKETS, counted_features, excerpt, features, minibatches, scatter
 from chronoflow.llm.quality import held_out
 from chronoflow.llm.text import pieces, sums_by_text
 from chronoflow.sources.tables import read_table
@@ -25,7 +25,6 @@ SAMPLE = 3000
 LEAST = 20
 #: Longer texts are used where a language has too few others, by as many characters from passages all over the text.
 SAMPLE_CHARS = 5_000
-PASSAGES = 5
 SIZES = (2, 3)
 #: The best language has to be this likely against the second, or the text is ambiguous.
 CLEAR = 0.6
@@ -69,13 +68,6 @@ def decode(margins: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, chance.max(axis=1), two[:, 0] < CLEAR * two.sum(axis=1) if len(codes) > 1 else np.zeros(len(best), bool)
 
 
-def excerpt(text: Column) -> Column:
-    """The text, or evenly spaced passages of it if it is longer than ``SAMPLE_CHARS``."""
-    size, length = SAMPLE_CHARS // PASSAGES, F.char_length(text)
-    starts = [F.floor((length - size) * (k / (PASSAGES - 1))).cast("int") + 1 for k in range(PASSAGES)]
-    return F.when(length <= SAMPLE_CHARS, text).otherwise(F.concat_ws("\n", *(text.substr(start, F.lit(size)) for start in starts)))
-
-
 def training_texts(docs: DataFrame, each: int) -> DataFrame:
     """Up to ``each`` distinct texts of every language in ``docs`` (text, lang), short ones first; the same on a rerun."""
     keyed = docs.select("lang", "text", F.xxhash64("text").alias("text_key"))
@@ -83,7 +75,7 @@ def training_texts(docs: DataFrame, each: int) -> DataFrame:
     # Only keys are ranked; texts follow them, one for each group of copies.
     taken = keyed.select("lang", "text_key", (F.char_length("text") > SAMPLE_CHARS).alias("long")).distinct().withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= each).select("lang", "text_key")
-    found = keyed.join(F.broadcast(taken), ["lang", "text_key"]).select("lang", "text_key", excerpt(F.col("text")).alias("text"))
+    found = keyed.join(F.broadcast(taken), ["lang", "text_key"]).select("lang", "text_key", excerpt(F.col("text"), SAMPLE_CHARS).alias("text"))
     return found.groupBy("lang", "text_key").agg(F.min("text").alias("text")).select("text", "lang")
 
 

@@ -13,6 +13,15 @@ from chronoflow.llm.text import char_ngrams, mix, pieces, text_bytes, word_hashe
 BUCKETS = 1 << 16
 #: Stands for any word that repeats the one before it.
 REPEATED = np.uint64(1)
+#: So many passages, evenly spaced, stand for a training text that is too long.
+PASSAGES = 5
+
+
+def excerpt(text: Column, most: int) -> Column:
+    """The text, or passages from all over it with ``most`` characters together if it is longer than that."""
+    size, length = most // PASSAGES, F.char_length(text)
+    starts = [F.floor((length - size) * (k / (PASSAGES - 1))).cast("int") + 1 for k in range(PASSAGES)]
+    return F.when(length <= most, text).otherwise(F.concat_ws("\n", *(text.substr(start, F.lit(size)) for start in starts)))
 
 
 def features(texts: pa.Array, sizes: tuple[int, ...], words: bool, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:

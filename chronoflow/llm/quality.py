@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoflow.llm.linear import BUCKETS, counted_features, features, hashed_share, minibatches, scatter
+from chronoflow.llm.linear import BUCKETS, counted_features, excerpt, features, hashed_share, minibatches, scatter
 from chronoflow.llm.text import pieces, sums_by_text
 from chronoflow.sources.tables import read_table
 
-#: Most labelled documents used for training, and the longest of them in characters.
+#: Labelled documents used for training, about, and how many characters of each; longer ones give passages.
 SAMPLE = 3000
 SAMPLE_CHARS = 20_000
 SIZES = (3, 4)
@@ -66,8 +66,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     shares = [min(1.0, SAMPLE / 2 / counts.get(label, 1)) for label in (0, 1)]
     share = F.when(F.col("quality") == 1, shares[1]).otherwise(shares[0])
     chosen = known.where(hashed_share(F.col("doc_id"), share)).limit(2 * SAMPLE)
-    rows = docs.select("doc_id", "text").where(F.char_length("text").between(1, SAMPLE_CHARS)).join(
-        F.broadcast(chosen), "doc_id").select("text", "quality").limit(2 * SAMPLE).toArrow().sort_by([("text", "ascending"), ("quality", "ascending")])
+    rows = docs.select("doc_id", "text").where(F.char_length("text") > 0).join(
+        F.broadcast(chosen), "doc_id").select(excerpt(F.col("text"), SAMPLE_CHARS).alias("text"), "quality").limit(2 * SAMPLE).toArrow().sort_by([("text", "ascending"), ("quality", "ascending")])
     if not rows.num_rows:
         return np.zeros(BUCKETS + 1, np.float32)
     model = train(rows, rows.column("quality").to_numpy().astype(np.int64))

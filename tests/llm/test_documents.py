@@ -177,6 +177,17 @@ def test_held_out_accuracy(spark):
     assert np.mean(held) > 0.98
 
 
+def test_quality_is_learned_from_long_documents_alone(spark):
+    rng = random.Random(8)
+    good, bad = ([words(rng, 1) for _ in range(40)] for _ in range(2))
+    texts = [" ".join(rng.choices(good if i % 2 else bad, k=4500)) for i in range(60)]
+    assert min(map(len, texts)) > quality.SAMPLE_CHARS
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.quality_score for r in quality.quality_scores(docs, quality.fit(docs, labels)).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(60))
+
+
 def test_classifiers_take_odd_rows(spark):
     docs = documents(spark, [None, "", "12 34 ...", "wort " * 50_000, "x"])
     trained = documents(spark, ["der die das und"] * 3 + ["the of and to"] * 3).drop("lang").selectExpr("*", "if(doc_id < 3, 'de', 'en') AS lang")

@@ -11,10 +11,12 @@ def test_every_stage_keeps_the_columns(spark):
     root = data_root("sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "", None, None, 0), (1, "", None, None, 0)], docs.schema)
-    docs, columns = docs.union(odd).selectExpr("*", "1 AS score"), [*docs.columns, "score"]
+    clashing = ["score", "quality_score", "n_lines", "n_dropped", "kept_text", "copies", "target", "source_size", "gone", "class_id", "a b"]
+    docs, columns = docs.union(odd).selectExpr("*", *(f"doc_id + {i} AS `{c}`" for i, c in enumerate(clashing))), [*docs.columns, *clashing]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, root), "stage")
         assert docs.columns == columns and docs.count() > 100
+        assert docs.where(" OR ".join(f"NOT `{c}` <=> doc_id + {i}" for i, c in enumerate(clashing))).count() == 0
     last = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert last.count() == docs.count() and last.where("NOT restored").count() == 0
 
