@@ -6,6 +6,9 @@ of the input.  ``run`` applies all stages to the table ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +20,40 @@ from chronoflow.llm.storage import stored
 from chronoflow.llm.subwords import encoded
 from chronoflow.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Columns that stages may read or change.
+OWN = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def carrying(stage: Stage) -> Stage:
+    """Keep all other columns, whatever their names, out of the stage's sight and give them back unchanged."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in OWN]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+        packed = F.struct(*(quoted(c).alias(f"c{i}") for i, c in enumerate(others))).alias("carried_columns")
+        done = stage(spark, docs.select(*(c for c in docs.columns if c in OWN), packed), sf_dir)
+        place = {c: F.col(f"carried_columns.c{i}").alias(c) for i, c in enumerate(others)}
+        return done.select(*(place.get(c, c) for c in docs.columns))
+    return run
+
 
+@carrying
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on the table ``labels``, rejects."""
     return quality_scores(docs, fitted(docs, sf_dir)).where(F.col("quality_score") >= THRESHOLD).select(*docs.columns)
 
 
+@carrying
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document has; a document stays even if no line is left."""
     done = drop_shared_lines(docs).withColumn("text", F.col("kept_text"))
     return done.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
+@carrying
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate class and of all equal texts without words.
 
@@ -42,6 +67,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.union(alone).union(docs.where("doc_id IS NULL"))
 
 
+@carrying
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a document is repeated as often as the mix takes it."""
     rows = measured(docs)
