@@ -1,7 +1,7 @@
 """Streaming upserts: each micro-batch is merged into a database table by key.
 
-The merge is idempotent (latest row per key, then ``MERGE``), so a batch that
-is replayed after a failure leaves the table as it was.
+A stored row never gives way to an older one, so a batch that is replayed after
+a failure, or much later, leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from chronoflow.sources.jdbc import upsert_jdbc
 
 
 def upsert_stream(stream: DataFrame, url: str, table: str, keys: Sequence[str], order_col: str | None,
-                  checkpoint: str, available_now: bool = True, user: str | None = None,
-                  password: str | None = None):
+                  checkpoint: str, text_length: int | None = None, available_now: bool = True,
+                  user: str | None = None, password: str | None = None):
     """Start a query that upserts every micro-batch of ``stream`` into ``table``."""
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_jdbc(batch, url, table, keys, order_col=order_col, user=user, password=password)
+        upsert_jdbc(batch, url, table, keys, order_col=order_col, text_length=text_length, user=user, password=password)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer

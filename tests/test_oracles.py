@@ -18,6 +18,7 @@ CASES = [
     ("hot_goods_top", clicks.hot_goods_top, clicks.HOT_GOODS_TOP_SQL),
     ("hot_goods_dropped_views", clicks.hot_goods_dropped_views, clicks.HOT_GOODS_DROPPED_VIEWS_SQL),
     ("hot_ranks_to_db", clicks.hot_ranks_to_db, clicks.HOT_RANKS_TO_DB_SQL),
+    ("hot_goods_from_file", clicks.hot_goods_from_file, clicks.HOT_GOODS_FROM_FILE_SQL),
     ("item_view_counts", clicks.item_view_counts, clicks.ITEM_VIEW_COUNTS_SQL),
     ("item_view_changelog", clicks.item_view_changelog, clicks.ITEM_VIEW_CHANGELOG_SQL),
     ("event_time_watermarks", clicks.event_time_watermarks, clicks.EVENT_TIME_WATERMARKS_SQL),
