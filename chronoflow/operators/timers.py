@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chronoflow.operators.windows import duration_micros, micros_to_ts, slice_start_micros
+from chronoflow.session import run_dir
 
 
 def reminders(df: DataFrame, keys: Sequence[str], ts_col: str, delay_seconds: float,
@@ -45,6 +46,10 @@ def early_firing_counts(kept: DataFrame, key: str, ts_col: str, size_seconds: fl
                       cnt.alias("cnt"), (F.col("_tick") == F.col("_ws") + F.lit(size_us)).alias("is_final"))
 
 
+#: Distinct times that one pandas call takes.
+ROWS_PER_BUCKET = 250_000
+
+
 def _many_groups(fn, keys: list[str], columns: list[str]):
     """Run a per-group pandas function over every group of a batch in one call.
 
@@ -118,7 +123,7 @@ def _emit_buffers(size_us: int):
 
 
 def buffer_and_flush(df: DataFrame, key: str, ts_col: str, size_seconds: float = 10,
-                     segment_seconds: float = 86_400) -> DataFrame:
+                     segment_seconds: float = 3600) -> DataFrame:
     """Per key, a row opens a buffer ``[t, t + size)``; the first row at or after its end opens the next.
 
     Emits one row per buffer: key, buffer_start, buffer_end and its row count.
@@ -133,16 +138,20 @@ def buffer_and_flush(df: DataFrame, key: str, ts_col: str, size_seconds: float =
     3. per (key, segment), the chain is replayed from that entry, with the
        first ``size`` of the next segment attached so the last buffer's count
        is complete.
-    Groups are hashed into buckets, so one task holds whole (key, segment)
-    groups but never a whole hot key; each group is bounded by the distinct
-    event times of one segment.
+    Groups are hashed into buckets of about ``ROWS_PER_BUCKET`` rows, so one
+    task holds whole (key, segment) groups but never a whole hot key; each
+    group is bounded by the distinct event times of one segment.
     """
     size_us = duration_micros(size_seconds)
     seg_us = max(duration_micros(segment_seconds), size_us)
     key_type = df.schema[key].dataType.simpleString()
-    n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
+    spark = df.sparkSession
     distinct = df.groupBy(F.col(key).alias("_key"), F.unix_micros(F.col(ts_col)).alias("_t")).agg(
         F.count(F.lit(1)).alias("_n"))
+    folder, counted = run_dir(spark, "times_per_key"), Observation()
+    distinct.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    distinct = spark.read.schema(distinct.schema).parquet(folder)
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), counted.get["rows"] // ROWS_PER_BUCKET)
     distinct = distinct.withColumn("_seg", F.floor(F.col("_t") / F.lit(seg_us)).cast("long"))
     seg_bucket = F.pmod(F.xxhash64("_key", "_seg"), F.lit(n_buckets)).alias("_b")
     exits = distinct.groupBy(seg_bucket).applyInPandas(

@@ -1,66 +1,82 @@
 """Buffer-and-flush on a stream, with the same buffers as the batch form.
 
-A key's buffers form a chain: each opens at the first row at or after the
-previous buffer's end.  A buffer is final once the watermark (largest event
-time so far minus the allowed disorder) has passed its end, because no row
-before its end can still arrive.  Each micro-batch runs the batch operator
-over the key's rows from the end of its last final buffer on, emits the
-buffers that became final, and keeps the remaining rows as pending state.
-State is a Parquet folder per batch id, so a replayed batch reads the same
-state and rewrites the same outputs.
+Each key's rows wait in the state until the watermark has passed them, and are then taken in the order of their
+time.  The state holds those rows, counted by time, and the one open buffer.  A buffer is emitted by a timer as soon as
+the watermark passes its end, whether or not the key has new rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from chronoflow.operators.timers import buffer_and_flush
-from chronoflow.operators.windows import duration_micros
-from chronoflow.streaming.runner import completed_batches
+from chronoflow.operators.windows import duration_micros, micros_to_ts
 
 
-def _latest(spark, state: str, batch_id: int, schema):
-    meta = completed_batches(spark, f"{state}/meta")
-    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
-    if last is None:
-        return spark.createDataFrame([], schema), None
-    max_us = spark.read.parquet(f"{state}/meta").where(F.col("batch") == last).first().max_us
-    return spark.read.schema(schema).parquet(f"{state}/pending/b={last}"), max_us
+class Buffers(StatefulProcessor):
+    """Per key: how many rows wait at each time ahead of the watermark, and the start and count of the open buffer."""
 
+    def __init__(self, size_us: int):
+        self.size_us = size_us
 
-def buffer_and_flush_stream(stream: DataFrame, key: str, ts_col: str, size_seconds: float, delay_seconds: float,
-                            output: str, state: str, checkpoint: str, available_now: bool = True):
-    """Start a query writing final buffers (key, buffer_start, buffer_end, cnt) under ``output/batch=<id>``.
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "us bigint, n bigint")
+        self.open = handle.getValueState("open", "start bigint, n bigint")
 
-    Rows behind the watermark go to ``output_late/batch=<id>``.
-    """
-    delay_us = duration_micros(delay_seconds)
-    rows_schema = stream.select(key, ts_col).schema
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        waiting = Counter(dict(tuple(r) for r in self.waiting.get()))
+        for frame in rows:
+            waiting.update(frame["us"].tolist())
+        self.waiting.put(sorted(waiting.items()))
+        self.handle.registerTimer(min(waiting) // 1000 + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted(tuple(r) for r in self.waiting.get())
+        ready, rest = [r for r in waiting if r[0] <= passed], [r for r in waiting if r[0] > passed]
+        start, n = self.open.get() if self.open.exists() else (None, 0)
+        done = []
+        for us, times in ready:
+            if start is not None and us >= start + self.size_us:
+                done.append((start, n))
+                start = None
+            start, n = (us, times) if start is None else (start, n + times)
+        if start is not None and start + self.size_us <= passed:
+            done.append((start, n))
+            start = None
+        if rest:
+            self.waiting.put(rest)
+        else:
+            self.waiting.clear()
+        if start is None:
+            self.open.clear()
+        else:
+            self.open.update((start, n))
+        wake = [*(r[0] for r in rest[:1]), *([start + self.size_us] if start is not None else [])]
+        if wake:
+            self.handle.registerTimer(min(wake) // 1000 + 1)
+        if done:
+            yield pd.DataFrame({"key": [key[0]] * len(done), "start": [s for s, _ in done], "cnt": [c for _, c in done]})
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pending, prev_max = _latest(spark, state, batch_id, rows_schema)
-        us = F.unix_micros(F.col(ts_col))
-        fresh = batch.select(key, ts_col)
-        if prev_max is not None:
-            fresh.where(us < F.lit(prev_max - delay_us)).write.mode("overwrite").parquet(f"{output}_late/batch={batch_id}")
-            fresh = fresh.where(us >= F.lit(prev_max - delay_us))
-        rows = pending.unionByName(fresh).persist()
-        batch_max = rows.agg(F.max(us).alias("m")).first().m
-        max_us = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-        wm = None if max_us is None else max_us - delay_us
-        buffers = buffer_and_flush(rows, key, ts_col, size_seconds).persist()
-        final = buffers.where(F.unix_micros("buffer_end") <= F.lit(wm)) if wm is not None else buffers.limit(0)
-        final.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        ends = final.groupBy(key).agg(F.max(F.unix_micros("buffer_end")).alias("_end"))
-        keep = rows.join(ends, key, "left").where(F.col("_end").isNull() | (us >= F.col("_end"))).drop("_end")
-        keep.write.mode("overwrite").parquet(f"{state}/pending/b={batch_id}")
-        spark.createDataFrame([(batch_id, max_us)], "batch long, max_us long") \
-            .write.mode("overwrite").parquet(f"{state}/meta/b={batch_id}")
-        buffers.unpersist()
-        rows.unpersist()
+    def close(self) -> None:
+        pass
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def buffers_stream(rows: DataFrame, key: str, ts_col: str, size_seconds: float, delay_seconds: float) -> DataFrame:
+    """A stream of buffers (``key``, buffer_start, buffer_end, cnt), each emitted once the watermark has passed its end.
+
+    Rows that are more than ``delay_seconds`` behind the newest one of earlier micro-batches are left out.  Start the stream
+    within :func:`chronoflow.streaming.runner.keyed_state`.
+    """
+    size_us, kind = duration_micros(size_seconds), rows.schema[key].dataType.simpleString()
+    timed = rows.select(F.col(key).alias("key"), ts_col).withWatermark(ts_col, f"{delay_seconds} seconds").withColumn("us", F.unix_micros(ts_col))
+    found = timed.groupBy("key").transformWithStateInPandas(Buffers(size_us), f"key {kind}, start bigint, cnt bigint", "append", "eventTime")
+    return found.select(F.col("key").alias(key), micros_to_ts(F.col("start")).alias("buffer_start"),
+                        micros_to_ts(F.col("start") + size_us).alias("buffer_end"), "cnt")
