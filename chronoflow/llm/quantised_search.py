@@ -20,6 +20,8 @@ from chronoflow.sources.tables import read_table
 K = 20
 EVERY = 20
 QUERIES, CANDIDATES = 256, 4096
+#: Bytes of the vectors that are recomputed at a time.
+EXACT_BYTES = 1 << 24
 #: Products of so many 8-bit components add up exactly in single precision.
 EXACT_WIDTH = 1024
 
@@ -59,7 +61,9 @@ def search(k: int):
                 if near.shape[1] > k:
                     floor = np.maximum(floor, np.partition(near - error, -k, axis=1)[:, -k])
                 row, column = np.nonzero((near + error >= floor[:, None]) & (near > -np.inf))
-                scores = (queries[row + a] * candidates[column + b]).sum(axis=1)
+                step = max(1, EXACT_BYTES // (8 * queries.shape[1]))  # all pairs may survive
+                scores = np.concatenate([(queries[row[s:s + step] + a] * candidates[column[s:s + step] + b]).sum(axis=1)
+                                         for s in range(0, len(row), step)] or [np.zeros(0)])
                 for i, j, score in zip((row + a).tolist(), (column + b).tolist(), scores.tolist()):
                     heap, entry = heaps[i], (score, -j)
                     if len(heap) < k:

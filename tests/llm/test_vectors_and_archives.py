@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,21 @@ def test_stored_members_are_found_in_place(monkeypatch, limit):
         "a": b"0123456789abcdef", "ü/b": b"second member of the archive"}
     with pytest.raises(ValueError, match="not a ZIP"):
         zip_reader.stored_members(io.BytesIO(b"no archive"))
+
+
+def test_recomputing_takes_bounded_memory():
+    """One large component that all vectors share makes every pair survive the 8-bit bounds."""
+    import tracemalloc
+
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(2048, 768))
+    vectors[:, 0] = 1e4
+    ids = np.arange(2048)
+    tracemalloc.start()
+    rows, places, scores = quantised_search.search(3)(ids[:256], vectors[:256], ids, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6  # all pairs at once would take 3.2 GB for each array
+    exact = vectors[:256] @ vectors.T
+    exact[ids[:256], ids[:256]] = -np.inf
+    assert sorted(zip(rows.tolist(), places.tolist())) == sorted((i, int(j)) for i in range(256) for j in np.argsort(-exact[i], kind="stable")[:3])
