@@ -13,6 +13,8 @@ from chronoflow.operators.ordered import range_bucket, running_sum
 from chronoflow.sources.files import set_aside
 from chronoflow.sources.lines import Parsed, parse_visit_lines
 from chronoflow.sources.tables import read_table
+from chronoflow.sources.topics import read_topic
+from chronoflow.streaming.runner import final_result, run_append, table_stream
 
 
 def visit_lines(spark: SparkSession, root: str) -> Parsed:
@@ -107,8 +109,6 @@ def totals_of_urls(per_url: DataFrame) -> DataFrame:
 
 def daily_distinct_pages_totals(spark: SparkSession, root: str) -> DataFrame:
     """Final exact distinct URLs and visits per (user, day) from the visit log replayed as a stream."""
-    from chronoflow.streaming.runner import final_result, table_stream
-
     visits = parse_visit_lines(table_stream(spark, root, "visit_lines")).valid
     return totals_of_urls(final_result(spark, visits_per_url(visits), "daily_distinct_pages_totals", mode="complete"))
 
@@ -119,12 +119,25 @@ def visits_from_topics(spark: SparkSession, topic_folder: str, topics: list[str]
     The message offset serves as the line id (arrival order).  Returns the
     parsed pair (valid visits, quarantined lines).
     """
-    from chronoflow.sources.topics import read_topic
-
     messages = read_topic(spark, topic_folder, topics, streaming=streaming)
     return parse_visit_lines(messages.select(F.col("offset").alias("line_id"), F.col("value").alias("line")))
 
 
+def store_new_visits(spark: SparkSession, topic_folder: str, topics: list[str], store: str) -> DataFrame:
+    """Decode the messages that arrived since the last call and return all visits stored so far.
+
+    The first call reads the topics from their earliest message.  Visits go to ``<store>/visits`` and unreadable lines
+    to ``<store>/visit_line_rejects``; each side keeps its progress under ``<store>/progress``, so a call that follows
+    a crash goes on where the last complete batch ended and stores no message twice.
+    """
+    parsed = visits_from_topics(spark, topic_folder, topics)
+    sides = {"visits": parsed.valid, "visit_line_rejects": parsed.rejects}
+    running = [run_append(rows, f"{store}/{name}", f"{store}/progress/{name}") for name, rows in sides.items()]
+    for query in running:
+        query.awaitTermination()
+    return spark.read.schema(parsed.valid.schema).parquet(f"{store}/visits")
+
+
 def distinct_totals_by_day_stream(visits: DataFrame, delay: str = "6 hours") -> DataFrame:
     """Streaming totals per (user, day) whose state is dropped once the watermark passes the day.
 

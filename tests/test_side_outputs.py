@@ -62,3 +62,8 @@ def test_last_window_result_equals_the_final_count(spark, small_root):
     last = results.groupBy("key", "window_start").agg({"cnt": "max", "result_no": "max"}).toDF("key", "window_start", "a", "b")
     final = counts.select("key", "window_start", "cnt")
     assert {(r.key, r.window_start, max(r.a, r.b)) for r in last.collect()} == {tuple(r) for r in final.collect()}
+
+
+def test_leaderboard_prints_every_block(spark, capsys):
+    reports = clicks.leaderboard(spark, data_root("sf0.001")).orderBy("window_end").collect()
+    assert reports and capsys.readouterr().out == "".join(row.report + "\n" for row in reports)
