@@ -2,9 +2,9 @@
 
 A vector is cut into segments, each described by its mean and its deviation.  By the Cauchy-Schwarz
 inequality these bound the inner product of two vectors from above (and so their distance from below).
-Few long segments give a cheap, loose bound, many short ones a tighter bound.  A candidate that cannot
-enter any of the current best lists by one bound is not looked at again; the survivors of all bounds are
-computed exactly.
+Few long segments give a cheap, loose bound, many short ones a tighter bound.  A pair that cannot enter the
+query's current list of the best by one bound is not looked at again; the survivors of all bounds are computed
+exactly.  Vectors without any structure are told apart by the shortest segments only.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from chronoflow.sources.tables import read_table
 
 K = 5
 EVERY = 50
-SEGMENTS = (4, 16)
-QUERIES, CANDIDATES = 128, 4096
+#: Components per segment, from coarse to fine.
+SEGMENT_LENGTHS = (16, 4, 2)
+#: Queries that are compared at once, with so many candidates at first and at most.
+QUERIES, FIRST, CANDIDATES = 128, 128, 4096
+#: Pairs are computed exactly in slices of so many components.
+PAIR_COMPONENTS = 1 << 20
 
 
 def quantised(vectors: np.ndarray) -> np.ndarray:
@@ -37,8 +41,25 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(parts, axis=1) if parts else np.zeros((len(vectors), 0))
 
 
+def may_reach(of_queries: list[np.ndarray], of_candidates: list[np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose inner product may be ``least`` of the query or more, by the statistics of each resolution in turn.
+
+    Finer statistics are compared only for candidates that some query still needs.
+    """
+    left, needed = np.arange(len(of_candidates[0])), np.ones((len(least), len(of_candidates[0])), bool)
+    for a, b in zip(of_queries, of_candidates):
+        b = b[left]
+        # The statistics of a vector have its own norm, which limits the rounding error of the bound.
+        slack = 1e-12 * np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=1) + 1e-6
+        needed &= a @ b.T + slack >= least[:, None]
+        some = needed.any(axis=0)
+        left, needed = left[some], needed[:, some]
+    row, column = np.nonzero(needed)
+    return row, left[column]
+
+
 def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of whole-number vectors: exact, and held at the limits of 64-bit integers."""
+    """Inner products of all pairs of whole-number vectors: exact, and held at the limits of 64-bit integers."""
     most = np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * queries.shape[1]
     if most < 2.0 ** 53:
         return (queries @ candidates.T).astype(np.int64)
@@ -46,34 +67,48 @@ def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return np.clip(exact, -(2 ** 63) + 2, 2 ** 63 - 1).astype(np.int64)
 
 
+def pair_products(queries: np.ndarray, candidates: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Like :func:`products`, for the given pairs of rows only."""
+    found = np.empty(len(row), np.int64)
+    exact = np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * queries.shape[1] < 2.0 ** 53
+    step = max(1, PAIR_COMPONENTS // max(1, queries.shape[1]))
+    for a in range(0, len(row), step):
+        left, right = queries[row[a:a + step]], candidates[column[a:a + step]]
+        if exact:
+            found[a:a + step] = np.einsum("ij,ij->i", left, right)
+        else:
+            whole = [sum(int(x) * int(y) for x, y in zip(*pair)) for pair in zip(left, right)]
+            found[a:a + step] = [min(max(score, -(2 ** 63) + 2), 2 ** 63 - 1) for score in whole]
+    return found
+
+
 def search(k: int):
+    """Compare a block of queries with ever larger blocks of candidates, so that the first few fill the lists of the best."""
     def cell(query_ids, queries, ids, candidates):
         queries, candidates = quantised(queries), quantised(candidates)
-        levels = [(segment_statistics(queries, s), segment_statistics(candidates, s)) for s in SEGMENTS]
+        counts = [max(1, queries.shape[1] // length) for length in SEGMENT_LENGTHS]
+        of_queries, of_candidates = ([segment_statistics(v, count) for count in counts] for v in (queries, candidates))
         none = np.iinfo(np.int64).min + 1
         rows, places, scores = [], [], []
         for a in range(0, len(queries), QUERIES):
             block = queries[a:a + QUERIES]
             best, where = np.full((len(block), k), none), np.full((len(block), k), -1)
-            for b in range(0, len(ids), CANDIDATES):
-                left = np.arange(b, min(b + CANDIDATES, len(ids)))
-                for of_queries, of_candidates in levels:
-                    bound = of_queries[a:a + QUERIES] @ of_candidates[left].T
-                    bound += 1e-9 * np.abs(bound) + 1e-6
-                    left = left[(bound >= best[:, -1:].astype(np.float64)).any(axis=0)]
-                if not len(left):
-                    continue
-                found = products(block, candidates[left])
-                found[ids[left][None, :] == query_ids[a:a + QUERIES, None]] = none
-                # Candidates ascend by id, so a stable sort keeps the smaller id first among equals.
-                least = np.partition(found, -k, axis=1)[:, -k] if len(left) > k else np.full(len(block), none)
-                row, column = np.nonzero((found >= np.maximum(least, best[:, -1])[:, None]) & (found > none))
-                row, score = np.concatenate([np.repeat(np.arange(len(block)), k), row]), np.concatenate([best.ravel(), found[row, column]])
-                place = np.concatenate([where.ravel(), left[column]])
+            start, size = 0, FIRST
+            while start < len(ids):
+                end = min(start + size, len(ids))
+                row, place = may_reach([q[a:a + QUERIES] for q in of_queries], [c[start:end] for c in of_candidates],
+                                       best[:, -1].astype(np.float64))
+                place += start
+                start, size = end, min(2 * size, CANDIDATES)
+                other = query_ids[a + row] != ids[place]
+                row, place = row[other], place[other]
+                score = pair_products(block, candidates, row, place)
+                better = score > best[row, -1]  # Candidates ascend by id, so among equals the earlier one stays.
+                row = np.concatenate([np.repeat(np.arange(len(block)), k), row[better]])
+                score, place = np.concatenate([best.ravel(), score[better]]), np.concatenate([where.ravel(), place[better]])
                 order = np.lexsort((place, -score, row))
                 row = row[order]
-                rank = np.arange(len(row)) - np.searchsorted(row, row)
-                order = order[rank < k]
+                order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
                 best, where = score[order].reshape(-1, k), place[order].reshape(-1, k)
             row, column = np.nonzero(where >= 0)
             rows.append(row + a)

@@ -87,3 +87,30 @@ def test_recomputing_takes_bounded_memory():
     exact = vectors[:256] @ vectors.T
     exact[ids[:256], ids[:256]] = -np.inf
     assert sorted(zip(rows.tolist(), places.tolist())) == sorted((i, int(j)) for i in range(256) for j in np.argsort(-exact[i], kind="stable")[:3])
+
+
+def test_segment_bounds_hold_and_exclude(monkeypatch):
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(20, 48))
+    vectors = centres[np.arange(3000) % 20] + random.normal(scale=0.05, size=(3000, 48))
+    vectors[100:110] = vectors[0]  # ties
+    whole = segment_search.quantised(vectors)
+    exact = whole[:40] @ whole.T
+    for segments in (1, 3, 12, 24, 48):
+        bound = segment_search.segment_statistics(whole[:40], segments) @ segment_search.segment_statistics(whole, segments).T
+        assert (bound >= exact - 1e-3).all()
+    computed, products = [], segment_search.pair_products
+    monkeypatch.setattr(segment_search, "pair_products", lambda q, c, row, column: computed.append(len(row)) or products(q, c, row, column))
+    ids = np.arange(3000)
+    rows, places, scores = segment_search.search(5)(ids[:40], vectors[:40], ids, vectors)
+    exact[np.arange(40), np.arange(40)] = -np.inf
+    want = np.argsort(-exact, axis=1, kind="stable")[:, :5]
+    assert (rows == np.repeat(np.arange(40), 5)).all() and (places == want.ravel()).all()
+    assert (scores == np.take_along_axis(exact, want, 1).ravel()).all()
+    assert sum(computed) < 0.2 * exact.size
+
+
+def test_products_of_large_whole_numbers_are_exact():
+    left, right = np.array([[2.0 ** 30, 1.0], [2.0 ** 40, 0.0]]), np.array([[2.0 ** 30, 1.0], [2.0 ** 40, 3.0]])
+    pairs = np.array([0, 0, 1]), np.array([0, 1, 1])
+    assert segment_search.pair_products(left, right, *pairs).tolist() == [2 ** 60 + 1, 2 ** 63 - 1, 2 ** 63 - 1]
