@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,37 +24,55 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def levels(rows: DataFrame, group: Sequence[str], total: Column, weight: Column, cap: Column, order: Sequence[Column]) -> DataFrame:
+    """Add ``level`` to the rows of each group, so that the sum of least(cap, level * weight) is ``total``.
+
+    In ``order``, by cap per weight, rows are full up to a point; from there on the rest is shared by weight.
+    The level is null where all rows are full.
+    """
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    after = whole.orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    level = F.try_divide(total - F.coalesce(F.sum(cap).over(before), F.lit(0.0)), F.sum(weight).over(after))
+    rows = rows.withColumn("level", level).withColumn("level", F.when(F.col("level") * weight <= cap, F.col("level")))
+    return rows.withColumn("level", F.max("level").over(whole))
+
+
 def source_targets(sizes: DataFrame, share: float = SHARE, most: float = MOST, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Words to take from each source: adds ``target`` to one row (source, source_size) per source.
 
     Sources share ``share`` of all words by weight.  No target exceeds ``most`` times its source; what
     that leaves over is shared by the others.  Works on one row per source, in one task.
     """
-    everything = Window.partitionBy()
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")).cast("double")
     rows = sizes.select("*", weight.alias("weight"), (F.col("source_size") * most).alias("cap"),
-                        (F.sum("source_size").over(everything) * share).alias("total"))
-    # In order of cap per weight, sources are full up to a point; from there on the rest is shared by weight.
-    order = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
-    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
-    level = (F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
-    rows = rows.withColumn("level", F.when(level * F.col("weight") <= F.col("cap"), level))
-    rows = rows.withColumn("level", F.max("level").over(everything))
+                        (F.sum("source_size").over(Window.partitionBy()) * share).alias("total"))
+    rows = levels(rows, [], F.col("total"), F.col("weight"), F.col("cap"), [F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last()])
     return rows.select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")).alias("target"))
 
 
-def measured(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """Add mix_size, the words of each text, and mix_draw, a random number that a rerun repeats."""
-    return docs.withColumns({"mix_size": word_count(F.col("text")), "mix_draw": F.xxhash64(F.lit(seed), "doc_id", F.md5("text"))})
+def measured(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
+    """Add what the mix needs to know of each document.
+
+    mix_size is the number of its words, mix_draw a random number that a rerun repeats.  mix_weight says how
+    often the mix takes it compared with others of its source: ``weight``, or by default the logarithm of its
+    length, as a longer text has more context to learn from.  Weights are held between 2^-16 and 2^16 and
+    rounded to eighths of a power of two; null counts as 1.
+    """
+    docs = docs.withColumns({"mix_size": word_count(F.col("text")), "mix_draw": F.xxhash64(F.lit(seed), "doc_id", F.md5("text"))})
+    weight = F.log2(F.lit(1.0) + F.col("mix_size")) if weight is None else weight.cast("double")
+    weight = F.least(F.greatest(F.coalesce(weight, F.lit(1.0)), F.lit(2.0**-16)), F.lit(2.0**16))
+    return docs.withColumn("mix_weight", F.pow(F.lit(2.0), F.round(F.log2(weight) * 8) / 8))
 
 
-def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join each row with its source; its rank is its random odds over the odds of its inclusion.
+def _ranked(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join each row with its source and weight; its rank is its random odds over the odds of its inclusion.
 
     rank / (1 + rank), which has the same order, is cut into bins between 0 and 1.
     """
-    rows = rows.join(sources.withColumnRenamed("source", "mix_source"), F.col("source").eqNullSafe(F.col("mix_source"))).drop("mix_source")
+    groups = groups.withColumnsRenamed({"source": "of_source", "mix_weight": "of_weight"})
+    rows = rows.join(groups, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("mix_weight") == F.col("of_weight"))).drop("of_source", "of_weight")
     uniform = (F.shiftrightunsigned("mix_draw", 12).cast("double") + 0.5) / 2.0**52
     odds = (uniform / (1 - uniform)) / (F.col("mix_part") / (1 - F.col("mix_part")))
     rows = rows.withColumn("mix_rank", F.when(F.col("mix_part") > 0, odds / (1 + odds)).otherwise(1.0))
@@ -60,35 +80,45 @@ def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 ORDER = ("mix_rank", "doc_id", "mix_draw")
+#: What ``sampling_plan`` reads of the measured documents.
+MEASURES = ("doc_id", "source", "mix_size", "mix_draw", "mix_weight")
 
 
 def sampling_plan(rows: DataFrame, share: float = SHARE, most: float = MOST, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """Per source: its words, its target, how often all its documents are taken, and where its sample ends.
+    """Per source and document weight: how often all documents are taken, the odds of one more copy, and where the sample ends.
 
-    ``rows`` are ``measured`` documents.  A source whose target is r times its words takes every document
-    floor(r) times, and then a sample of fixed size: the documents of lowest rank whose words make up
-    the rest, to within half a document.
+    ``rows`` are ``measured`` documents.  Within a source, the expected copies of a document are proportional to
+    its weight, but never above ``most``, and add up to the source's target.  A document with r expected copies
+    is taken floor(r) times for certain.  The rest of r is the probability that one sample of fixed size per
+    source includes it: the documents of lowest rank whose words make up the rest of the target, to within half
+    a document.
     """
-    sizes = rows.groupBy("source").agg(F.sum("mix_size").alias("source_size"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sources = stored(source_targets(sizes, share, most, weights).withColumns(
-        {"mix_whole": F.floor(rate), "mix_part": rate - F.floor(rate)}), "mix_sources")
-    ranked = _ranked(rows.select("doc_id", "source", "mix_size", "mix_draw"), sources)
-    wanted = F.col("target") - F.col("mix_whole") * F.col("source_size")
+    groups = stored(rows.groupBy("source", "mix_weight").agg(F.sum("mix_size").alias("words")), "mix_weights")
+    sizes = groups.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = source_targets(sizes, share, most, weights).withColumnRenamed("source", "of")
+    groups = groups.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    weight, cap = F.col("mix_weight") * F.col("words"), F.col("words") * F.lit(most)
+    copies = F.least(F.lit(most), F.coalesce(F.col("level") * F.col("mix_weight"), F.lit(most)))
+    groups = levels(groups, ["source"], F.col("target"), weight, cap, [F.desc("mix_weight")]).withColumn(
+        "copies", F.when(F.col("source_size") > 0, copies).otherwise(0.0))
+    groups = groups.withColumns({"mix_whole": F.floor("copies"), "mix_part": F.col("copies") - F.floor("copies")})
+    rest = F.sum(F.col("mix_part") * F.col("words")).over(Window.partitionBy("source"))
+    groups = stored(groups.withColumn("wanted", rest).drop("words", "level", "copies"), "mix_sources")
+
+    ranked = _ranked(rows.select(*MEASURES), groups).where("mix_part > 0")
     so_far = Window.partitionBy("source").orderBy("mix_bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = ranked.groupBy("source", "mix_bin").agg(F.sum("mix_size").alias("words"), F.first(wanted).alias("wanted"))
+    bins = ranked.groupBy("source", "mix_bin").agg(F.sum("mix_size").alias("words"), F.first("wanted").alias("wanted"))
     bins = bins.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0))).where("before < wanted")
-    last = bins.groupBy(F.col("source").alias("of")).agg(F.max("mix_bin").alias("last_bin"), F.max_by("before", "mix_bin").alias("before"),
-                                                       F.first("wanted").alias("wanted"))
-    last = stored(last, "mix_bins")
+    last = stored(bins.groupBy(F.col("source").alias("of")).agg(
+        F.max("mix_bin").alias("last_bin"), F.max_by("before", "mix_bin").alias("before")), "mix_bins")
     # Only the bin in which the sample ends is ordered row by row.
     edge = Window.partitionBy("source").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
     inner = ranked.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("mix_bin") == F.col("last_bin")))
     inner = inner.withColumn("middle", F.col("before") + F.sum("mix_size").over(edge) - F.col("mix_size") / 2).where("middle <= wanted")
     ends = inner.groupBy(F.col("of").alias("end_of")).agg(F.max(F.struct(*ORDER)).alias("last_row"))
-    plan = sources.join(last.select("of", "last_bin"), F.col("source").eqNullSafe(F.col("of")), "left")
+    plan = groups.join(last.select("of", "last_bin"), F.col("source").eqNullSafe(F.col("of")), "left")
     plan = plan.join(ends, F.col("source").eqNullSafe(F.col("end_of")), "left")
-    return stored(plan.drop("of", "end_of"), "mix_plan")
+    return stored(plan.drop("of", "end_of", "wanted"), "mix_plan")
 
 
 def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -97,7 +127,7 @@ def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
     A null source is a source of its own.  Texts without words follow their rank like others.  Equal rows are
     taken equally often.  Ranks come from doc_id and text, so a rerun takes the same documents.
     """
-    extra = (F.col("mix_bin") < F.col("last_bin")) | (F.struct(*ORDER) <= F.col("last_row"))
+    extra = (F.col("mix_part") > 0) & ((F.col("mix_bin") < F.col("last_bin")) | (F.struct(*ORDER) <= F.col("last_row")))
     kept = [c for c in rows.columns if c not in ("source_size", "target", "copies")]
     return _ranked(rows.select(kept), plan).select(
         *kept, "source_size", "target", (F.col("mix_whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies"))

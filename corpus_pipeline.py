@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoflow.llm.line_dedup import drop_shared_lines
-from chronoflow.llm.mixing import measured, mixed, sampling_plan
+from chronoflow.llm.mixing import MEASURES, measured, mixed, sampling_plan
 from chronoflow.llm.near_duplicates import near_duplicate_classes
 from chronoflow.llm.quality import THRESHOLD, fitted, quality_scores
 from chronoflow.llm.storage import stored
@@ -71,7 +71,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a document is repeated as often as the mix takes it."""
     rows = measured(docs)
-    plan = sampling_plan(stored(rows.select("doc_id", "source", "mix_size", "mix_draw"), "mix_sizes"))
+    plan = sampling_plan(stored(rows.select(*MEASURES), "mix_sizes"))
     return mixed(rows, plan).withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).where(
         "copies > 0").select(*docs.columns)
 

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chronoflow.llm import language, licenses, line_dedup, mixing, near_duplicates, quality, subwords
 from chronoflow.llm.cuckoo import CuckooFilter
@@ -158,6 +159,20 @@ def test_mix_meets_targets(spark):
     assert dict(zip(got.doc_id, got.copies)) == dict(zip(again.doc_id, again.copies))
 
 
+def test_copies_follow_the_weights_of_documents(spark):
+    weights = [1.0, 2.0, 4.0, 32.0]
+    rows = [(i, "one two three four five", weights[i % 4]) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, weight double").withColumn("source", F.lit("a"))
+    measured = mixing.measured(docs, F.col("weight"))
+    # 0.7 copies on average: the heaviest quarter is full at 2 copies, the others share 0.8 by weight.
+    got = mixing.mixed(measured, mixing.sampling_plan(measured, share=0.7)).toPandas()
+    assert abs(got.copies.sum() - 0.7 * len(rows)) <= 1
+    copies = got.groupby("weight").copies
+    for weight, expected in zip(weights, [0.8 / 7, 1.6 / 7, 3.2 / 7, 2.0]):
+        assert abs(copies.mean()[weight] - expected) < 0.04
+        assert copies.max()[weight] - copies.min()[weight] == (0 if expected == 2 else 1)
+
+
 def test_mix_of_odd_rows(spark):
     rows = [(1, None, None), (2, "", "a"), (3, "a b", "a"), (3, "a b", "a"), (None, "c", "b")]
     for docs in (spark.createDataFrame(rows, "doc_id bigint, text string, source string"),
