@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoflow.operators.ordered import range_bucket, running_sum
 
 
+def changes(k: Column) -> Column:
+    """The changes (is_add, cnt) that the k-th row of a key makes to its count."""
+    k = k.cast("long")
+    add = F.struct(F.lit(True).alias("is_add"), k.alias("cnt"))
+    return F.when(k == 1, F.array(add)).otherwise(F.array(F.struct(F.lit(False).alias("is_add"), (k - 1).alias("cnt")), add))
+
+
 def count_changelog(rows: DataFrame, key: str, order_col: str, rows_per_bucket: int = 500_000) -> DataFrame:
     """Changelog of the running count per key, in ``order_col`` order.
 
@@ -19,9 +26,5 @@ def count_changelog(rows: DataFrame, key: str, order_col: str, rows_per_bucket:
     base = rows.select(order_col, key)
     bucket, _ = range_bucket(base, order_col, rows_per_bucket)
     counted = running_sum(base, F.lit(1), order_col, bucket, "_k", keys=key)
-    k = F.col("_k").cast("long")
-    changes = F.when(k == 1, F.array(F.struct(F.lit(True).alias("is_add"), k.alias("cnt")))).otherwise(
-        F.array(F.struct(F.lit(False).alias("is_add"), (k - 1).alias("cnt")),
-                F.struct(F.lit(True).alias("is_add"), k.alias("cnt"))))
-    out = counted.select(order_col, key, F.explode(changes).alias("_c"))
+    out = counted.select(order_col, key, F.explode(changes(F.col("_k"))).alias("_c"))
     return out.select(order_col, "_c.is_add", key, "_c.cnt")

@@ -1,55 +1,42 @@
-"""Retraction changelog of per-key running counts on a stream.
-
-Each micro-batch numbers its rows per key in arrival order with the batch
-operator (a bucketed running count, so a hot key is spread over tasks) and
-offsets them by the key's count after all earlier batches.  The counts per
-key are kept as a table per batch id; a replayed batch reads the same prior
-counts and rewrites the same outputs.
-"""
+"""Retraction changelog of per-key running counts on a stream, with the same changes as the batch form."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from chronoflow.operators.changelog import changes
+
+
+class RunningCount(StatefulProcessor):
+    """Per key: how many of its rows have been counted."""
+
+    def init(self, handle) -> None:
+        self.counted = handle.getValueState("counted", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        places = np.sort(np.concatenate([frame["place"].to_numpy(np.int64) for frame in rows]))
+        before = self.counted.get()[0] if self.counted.exists() else 0
+        self.counted.update((before + len(places),))
+        yield pd.DataFrame({"place": places, "key": key[0], "k": before + 1 + np.arange(len(places))})
+
+    def close(self) -> None:
+        pass
+
+
+def count_changelog_stream(stream: DataFrame, key: str, order_col: str) -> DataFrame:
+    """A stream of changes (``order_col``, is_add, ``key``, cnt), one or two for each row that has a key.
 
-from chronoflow.operators.ordered import range_bucket, running_sum
-from chronoflow.streaming.runner import completed_batches
-
-
-def _prior_counts(spark, state: str, batch_id: int, key_type: str):
-    meta = completed_batches(spark, f"{state}/done")
-    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
-    if last is None:
-        return spark.createDataFrame([], f"_key {key_type}, _seed long")
-    return spark.read.parquet(f"{state}/counts/b={last}")
-
-
-def count_changelog_stream(stream: DataFrame, key: str, order_col: str, output: str, state: str,
-                           checkpoint: str, available_now: bool = True):
-    """Start a query writing ``(order_col, is_add, key, cnt)`` changelog rows under ``output/batch=<id>``."""
-    key_type = stream.schema[key].dataType.simpleString()
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seeds = _prior_counts(spark, state, batch_id, key_type)
-        rows = batch.select(order_col, key)
-        bucket, _ = range_bucket(rows, order_col)
-        counted = running_sum(rows, F.lit(1), order_col, bucket, "_k", keys=key)
-        counted = counted.join(seeds.withColumnRenamed("_key", key), key, "left")
-        k = (F.col("_k") + F.coalesce(F.col("_seed"), F.lit(0))).cast("long")
-        changes = F.when(k == 1, F.array(F.struct(F.lit(True).alias("is_add"), k.alias("cnt")))).otherwise(
-            F.array(F.struct(F.lit(False).alias("is_add"), (k - 1).alias("cnt")),
-                    F.struct(F.lit(True).alias("is_add"), k.alias("cnt"))))
-        out = counted.select(order_col, key, F.explode(changes).alias("_c")).select(order_col, "_c.is_add", key,
-                                                                                    "_c.cnt")
-        out.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        added = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-        totals = seeds.join(added, "_key", "full").select(
-            "_key", (F.coalesce("_seed", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("_seed"))
-        totals.write.mode("overwrite").parquet(f"{state}/counts/b={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-            f"{state}/done/b={batch_id}")
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    ``order_col`` is a whole number that rises from micro-batch to micro-batch; within one it sets the order.  Start the
+    stream within :func:`chronoflow.streaming.runner.keyed_state`.
+    """
+    kind = stream.schema[key].dataType.simpleString()
+    rows = stream.where(F.col(key).isNotNull()).select(F.col(order_col).cast("bigint").alias("place"), F.col(key).alias("key"))
+    counted = rows.groupBy("key").transformWithStateInPandas(RunningCount(), f"place bigint, key {kind}, k bigint", "append", "none")
+    return counted.select("place", "key", F.explode(changes(F.col("k"))).alias("c")).select(
+        F.col("place").alias(order_col), "c.is_add", F.col("key").alias(key), "c.cnt")

@@ -1,66 +1,65 @@
-"""Running distinct counts per group on a stream, exactly as in the batch form.
-
-For every row, the number of distinct values its group has seen so far.  Each
-micro-batch flags rows whose (group, value) was not seen in earlier batches
-and is the first of its kind in the batch, then numbers the flagged rows per
-group in arrival order with the bucketed running sum, offset by the group's
-count after earlier batches.  The seen (group, value) pairs and the counts per
-group are kept as tables per batch id, so a replayed batch reads the same
-state and rewrites the same outputs.
-"""
+"""Running distinct counts per group on a stream: exact, or with a state of fixed size per group."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import base64
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from chronoflow.operators.ordered import range_bucket, running_sum
-from chronoflow.streaming.runner import completed_batches
-
+#: Bits that each value sets in a Bloom filter.
+PROBES = 5
 
-def _last_batch(spark, state: str, batch_id: int):
-    done = completed_batches(spark, f"{state}/done")
-    return done.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if done is not None else None
 
+def add_to_filter(bits: bytearray, value_hash: int) -> bool:
+    """Set the bits of a value; whether one of them was not set before, so that the value is new for certain."""
+    low, high, new = value_hash & 0xFFFFFFFF, value_hash >> 32 & 0xFFFFFFFF | 1, False
+    for i in range(PROBES):
+        byte, bit = divmod((low + i * high) % (8 * len(bits)), 8)
+        new |= not bits[byte] >> bit & 1
+        bits[byte] |= 1 << bit
+    return new
 
-def running_distinct_stream(stream: DataFrame, groups: Sequence[str], value_col: str, order_col: str,
-                            output: str, state: str, checkpoint: str, out_col: str = "distinct_count",
-                            available_now: bool = True):
-    """Start a query writing every row with ``out_col`` under ``output/batch=<id>``."""
-    groups = list(groups)
-    pair_cols = [*groups, value_col]
-    pair_schema = stream.select(*pair_cols).schema
-    count_schema = stream.select(*groups).schema.add("_seed", "long")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = _last_batch(spark, state, batch_id)
-        if last is None:
-            seen = spark.createDataFrame([], pair_schema)
-            seeds = spark.createDataFrame([], count_schema)
+def _count(order_col: str, value_col: str, filter_bytes: int | None):
+    def run(key, batches, state) -> Iterator[pd.DataFrame]:
+        """Number the new values of one group; the state holds their count and all of them, or a filter of them."""
+        found = pd.concat(list(batches), ignore_index=True).sort_values(order_col, ignore_index=True)
+        firsts = found.drop_duplicates(value_col)
+        before, seen = state.getOption or (0, None)
+        if filter_bytes:
+            seen = bytearray(base64.b64decode(seen)) if seen else bytearray(filter_bytes)
+            new = [add_to_filter(seen, h) for h in firsts["value_hash"].tolist()]
+            seen = base64.b64encode(seen).decode()
         else:
-            seen = spark.read.schema(pair_schema).parquet(f"{state}/seen/b={last}")
-            seeds = spark.read.schema(count_schema).parquet(f"{state}/counts/b={last}")
-        firsts = batch.groupBy(*pair_cols).agg(F.min(order_col).alias("_first"))
-        firsts = firsts.join(seen.withColumn("_old", F.lit(True)), pair_cols, "left").where(F.col("_old").isNull())
-        flagged = batch.join(firsts.select(*pair_cols, "_first"), pair_cols, "left").withColumn(
-            "_new", F.coalesce((F.col(order_col) == F.col("_first")).cast("long"), F.lit(0))).drop("_first")
-        bucket, _ = range_bucket(flagged, order_col)
-        counted = running_sum(flagged, "_new", order_col, bucket, "_k", keys=groups)
-        counted = counted.join(seeds, groups, "left")
-        out = counted.withColumn(out_col, (F.col("_k") + F.coalesce("_seed", F.lit(0))).cast("long")) \
-            .drop("_k", "_seed", "_new")
-        out.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        added = firsts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-        totals = seeds.join(added, groups, "full").select(
-            *groups, (F.coalesce("_seed", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("_seed"))
-        totals.write.mode("overwrite").parquet(f"{state}/counts/b={batch_id}")
-        seen.unionByName(firsts.select(*pair_cols)).write.mode("overwrite").parquet(f"{state}/seen/b={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-            f"{state}/done/b={batch_id}")
+            known = set(seen or ())
+            new = [value not in known for value in firsts[value_col]]
+            seen = [*(seen or ()), *firsts[value_col][new]]
+        found["new"] = 0
+        found.loc[firsts.index, "new"] = [int(x) for x in new]
+        found["total"] = before + found["new"].cumsum()
+        state.update((int(found["total"].iloc[-1]), seen))
+        yield found.drop(columns=["new", "value_hash"])
+    return run
+
+
+def running_distinct_stream(stream: DataFrame, groups: Sequence[str], value_col: str, order_col: str, out_col: str = "distinct_count",
+                            filter_bytes: int | None = None) -> DataFrame:
+    """A stream of (``order_col``, ``groups``, ``value_col``, ``out_col``): the distinct values of the row's group up to this row.
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    Rows without a value are left out.  ``order_col`` rises from micro-batch to micro-batch; within one it sets the order.
+    With ``filter_bytes``, a group's state has that size however many values it sees, and the count may be a little too
+    low: at ten bits per value, about one value in a hundred is taken for a known one.  Without it, the
+    state holds the group's distinct values.
+    """
+    columns = [order_col, *groups, value_col]
+    rows = stream.where(F.col(value_col).isNotNull()).select(*columns, F.xxhash64(value_col).alias("value_hash"))
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    counted = rows.groupBy(*groups).applyInPandasWithState(
+        _count(order_col, value_col, filter_bytes), ", ".join(f"`{c}` {types[c]}" for c in columns) + ", total bigint",
+        "n bigint, seen string" if filter_bytes else f"n bigint, seen array<{types[value_col]}>", "append",
+        GroupStateTimeout.NoTimeout)
+    return counted.withColumnRenamed("total", out_col)

@@ -1,76 +1,73 @@
-"""Rising-run alerts on a stream, with the same alerts as the batch form.
+"""Runs of rising values on a stream, in the order of event time, with the same runs as the batch form.
 
-A run of strictly rising values ends at the first row that does not rise.
-Once that row lies behind the watermark (largest event time so far minus the
-allowed disorder), no row can still arrive inside the run, so the run is
-final.  Each micro-batch numbers the runs of the pending rows with the batch
-operator, emits the final runs that last long enough, and keeps each key's
-rows from the start of its first unfinished run as pending state.  State is a
-Parquet folder per batch id, so a replayed batch reads the same state and
-rewrites the same outputs.
+Each key's rows wait in the state until the watermark has passed them, so that no row can still arrive between them.
+Of what has been taken in order, only the current run is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from chronoflow.operators.runs import rising_run_ids
-from chronoflow.streaming.runner import completed_batches
 
+class RisingRuns(StatefulProcessor):
+    """Per key: the rows ahead of the watermark, and the run that the last row behind it belongs to."""
 
-def _latest(spark, state: str, batch_id: int, schema):
-    meta = completed_batches(spark, f"{state}/meta")
-    last = meta.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first().b if meta is not None else None
-    if last is None:
-        return spark.createDataFrame([], schema), None
-    max_t = spark.read.parquet(f"{state}/meta").where(F.col("batch") == last).first().max_t
-    return spark.read.schema(schema).parquet(f"{state}/pending/b={last}"), max_t
+    def __init__(self, min_ms: int):
+        self.min_ms = min_ms
 
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "ms bigint, seq bigint, value double")
+        self.run = handle.getValueState("run", "run_start bigint, run_end bigint, n bigint, value double")
 
-def rising_runs_stream(stream: DataFrame, key: str, time_col: str, seq_col: str, value_col: str,
-                       min_duration: float, delay: float, output: str, state: str, checkpoint: str,
-                       slice_width: float = 3_600_000, available_now: bool = True):
-    """Start a query writing final runs (key, run_start, run_end, n_readings) under ``output/batch=<id>``.
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = [r for frame in rows for r in zip(frame["ms"].tolist(), frame["seq"].tolist(), frame["value"].astype(float).tolist())]
+        self.waiting.appendList(new)
+        self.handle.registerTimer(min(r[0] for r in new) + 1)
+        return iter(())
 
-    ``time_col`` is numeric (for example epoch milliseconds); ``min_duration``,
-    ``delay`` and ``slice_width`` are in its unit.  Rows behind the watermark go to
-    ``output_late/batch=<id>``.
-    """
-    cols = [key, time_col, seq_col, value_col]
-    schema = stream.select(*cols).schema
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs()
+        waiting = sorted((tuple(r) for r in self.waiting.get()), key=lambda r: r[:2])
+        ready = [r for r in waiting if r[0] <= passed]
+        if not ready:  # an earlier timer took them
+            return
+        run, done = tuple(self.run.get()) if self.run.exists() else None, []
+        for ms, _, value in ready:
+            if run is not None and value > run[3]:  # a missing value is NaN here, which is never higher
+                run = (run[0], ms, run[2] + 1, value)
+                continue
+            if run is not None and run[1] - run[0] >= self.min_ms:
+                done.append((key[0], *run[:3]))
+            run = (ms, ms, 1, value)
+        self.run.update(run)
+        if len(ready) < len(waiting):
+            self.waiting.put(waiting[len(ready):])
+            self.handle.registerTimer(waiting[len(ready)][0] + 1)
+        else:
+            self.waiting.clear()
+        if done:
+            yield pd.DataFrame(done, columns=["key", "run_start", "run_end", "n_readings"])
+
+    def close(self) -> None:
+        pass
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pending, prev_max = _latest(spark, state, batch_id, schema)
-        fresh = batch.select(*cols)
-        if prev_max is not None:
-            late = F.col(time_col) < F.lit(prev_max - delay)
-            fresh.where(late).write.mode("overwrite").parquet(f"{output}_late/batch={batch_id}")
-            fresh = fresh.where(~late)
-        rows = pending.unionByName(fresh).persist()
-        batch_max = rows.agg(F.max(time_col)).first()[0]
-        max_t = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-        wm = None if max_t is None else max_t - delay
-        numbered = rising_run_ids(rows, key, time_col, seq_col, value_col, slice_width).persist()
-        runs = numbered.groupBy(key, "_run").agg(F.min(time_col).alias("run_start"),
-                                                 F.max(time_col).alias("run_end"),
-                                                 F.count(F.lit(1)).alias("n_readings"))
-        runs = runs.withColumn("_next", F.lead("run_start").over(Window.partitionBy(key).orderBy("_run")))
-        closed = F.col("_next").isNotNull() & (F.col("_next") < F.lit(wm)) if wm is not None else F.lit(False)
-        runs = runs.withColumn("_final", closed).persist()
-        alerts = runs.where(F.col("_final") & (F.col("run_end") - F.col("run_start") >= F.lit(min_duration)))
-        alerts.select(key, "run_start", "run_end", "n_readings").write.mode("overwrite").parquet(
-            f"{output}/batch={batch_id}")
-        open_from = runs.where(~F.col("_final")).groupBy(key).agg(F.min("_run").alias("_open"))
-        keep = numbered.join(open_from, key, "inner").where(F.col("_run") >= F.col("_open")).select(*cols)
-        keep.write.mode("overwrite").parquet(f"{state}/pending/b={batch_id}")
-        spark.createDataFrame([(batch_id, max_t)], f"batch long, max_t {schema[time_col].dataType.simpleString()}") \
-            .write.mode("overwrite").parquet(f"{state}/meta/b={batch_id}")
-        runs.unpersist()
-        numbered.unpersist()
-        rows.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def rising_runs_stream(stream: DataFrame, key: str, ms_col: str, seq_col: str, value_col: str, min_ms: int,
+                       delay_seconds: float) -> DataFrame:
+    """A stream of runs (``key``, run_start, run_end, n_readings) of strictly rising values that last ``min_ms`` or more.
+
+    ``ms_col`` is the event time in epoch milliseconds; ``seq_col`` orders rows of the same time.  A run comes out once
+    the watermark has passed the row that ends it.  A null or NaN value starts a new run.  Rows more than ``delay_seconds`` behind the newest one
+    of earlier micro-batches are left out.  Start the stream within :func:`chronoflow.streaming.runner.keyed_state`.
+    """
+    rows = stream.select(F.col(key).alias("key"), F.col(ms_col).alias("ms"), F.col(seq_col).alias("seq"), F.col(value_col).alias("value"),
+                         F.timestamp_millis(ms_col).alias("ts")).withWatermark("ts", f"{delay_seconds} seconds")
+    kind = stream.schema[key].dataType.simpleString()
+    return rows.groupBy("key").transformWithStateInPandas(
+        RisingRuns(min_ms), f"key {kind}, run_start bigint, run_end bigint, n_readings bigint", "append", "eventTime").withColumnRenamed("key", key)
