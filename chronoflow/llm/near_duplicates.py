@@ -174,6 +174,26 @@ def _cell(similarity: float, weigh: Weigh):
     return run
 
 
+def open_cells(labelled: DataFrame) -> DataFrame:
+    """Which texts of a bucket still have to be compared: (key, node, i, j), one cell per key, i and j.
+
+    ``labelled`` is (key, node, root); texts with the same root are known to be connected.  So the texts of a bucket's most
+    common root meet only those of its other roots, in blocks of about ``BLOCK`` texts.  Buckets with the same texts are taken once.
+    """
+    roots = labelled.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("mark"))
+    buckets = roots.groupBy("key").agg(F.sum("n").alias("size"), F.sum("mark").alias("mark"), F.count("*").alias("roots"),
+                                       F.max(F.struct("n", "root")).alias("main")).where("roots > 1")
+    buckets = buckets.groupBy("size", "mark").agg(F.min(F.struct("key", "main")).alias("one")).select(
+        "one.key", F.col("one.main.root").alias("main"), F.ceil((F.col("size") - F.col("one.main.n")) / BLOCK).alias("others"),
+        F.ceil(F.col("one.main.n") / BLOCK).alias("mains"))
+    common = F.col("root") == F.col("main")
+    dealt = labelled.join(buckets, "key").select(
+        "key", "node", F.when(common, F.col("others") + F.pmod(F.xxhash64("node"), "mains")).otherwise(F.pmod(F.xxhash64("node"), "others")).alias("block"),
+        F.when(common, F.col("others")).otherwise(F.col("others") + F.col("mains")).alias("met"))
+    met = dealt.select("key", "node", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("met") - 1)).alias("other"))
+    return met.select("key", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
                            weigh: Weigh = equal_weights) -> DataFrame:
     """The class of every document: (doc_id, class_id, class_size), one row per row of ``docs``.
@@ -205,14 +225,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     up = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     jump = up.join(up.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
     labelled = members.select("key", "node").join(jump, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    open_ = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-                                        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("mark")).where("low < high")
-    open_ = open_.groupBy("size", "mark").agg(F.min("key").alias("key"))
-    blocks = members.select("key", "node").join(open_.select("key", F.ceil(F.col("size") / BLOCK).alias("n")), "key").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "n"))
-    cells = blocks.select("key", "node", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("other")).select(
-        "key", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    more = cells.join(sets, "node").groupBy("key", "i", "j").applyInArrow(_cell(similarity, weigh), "a binary, b binary")
+    more = open_cells(labelled).join(sets, "node").groupBy("key", "i", "j").applyInArrow(_cell(similarity, weigh), "a binary, b binary")
 
     roots = connected_components(edges.union(more))
     named = sketch.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -133,6 +133,19 @@ def test_blocks_link_across_cells(spark, monkeypatch):
     assert {r.class_id for r in got.collect()} == {0}
 
 
+def test_only_texts_that_are_not_connected_meet(spark, monkeypatch):
+    """A bucket of 500 connected texts with three strangers, and one in which all texts are connected."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    root = {n: "main" if n < 500 else "pair" if n < 502 else "single" for n in range(503)}
+    rows = [("open", str(n), r) for n, r in root.items()] + [("done", str(n), "main") for n in range(100)]
+    cells = near_duplicates.open_cells(spark.createDataFrame(rows, "key string, node string, root string")).collect()
+    assert {c.key for c in cells} == {"open"} and len(cells) == 500 + 3 * 51
+    places = {}
+    for c in cells:
+        places.setdefault(int(c.node), set()).add((c.i, c.j))
+    assert all(places[a] & places[b] for a in root for b in range(500, 503))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, rng.randrange(1, 60)), ["a", "b", "c", None][min(3, i % 7)]) for i in range(2000)]
