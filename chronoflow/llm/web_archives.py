@@ -34,6 +34,9 @@ READ_BYTES = 1 << 22
 DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: File systems that tasks can write archives to.
+FILE_SYSTEMS = ("file", "hdfs", "viewfs", "s3", "gs", "gcs", "abfs", "abfss")
+
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -93,6 +96,20 @@ def _write(folder: str):
     return run
 
 
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` as tasks can open it by themselves: on the file system that Spark takes it to be on, under its common name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    scheme = path.toUri().getScheme()
+    if scheme is None:
+        folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        scheme = folder.partition(":")[0]
+    if scheme in ("s3a", "s3n"):
+        return "s3" + folder[len(scheme):]
+    if scheme not in FILE_SYSTEMS:
+        raise ValueError(f"archives can't be written to {folder}: use a folder on one of {', '.join(FILE_SYSTEMS)} or s3a")
+    return folder
+
+
 def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFrame]:
     """Write every row of ``pages`` (page_id, url, html) as a WARC record; returns the folder and its packages.
 
@@ -105,9 +122,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFra
         F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = pages.join(shared, "digest", "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") < F.col("first"), F.col("first")).alias("refers_to"))
-    folder = run_dir(pages.sparkSession, "archives")
-    if ":" not in folder:
-        folder = f"file://{folder}"
+    folder = shared_folder(pages.sparkSession, run_dir(pages.sparkSession, "archives"))
     return folder, stored(rows.mapInArrow(_write(folder), "package string, records bigint"), "packages")
 
 

@@ -114,3 +114,11 @@ def test_products_of_large_whole_numbers_are_exact():
     left, right = np.array([[2.0 ** 30, 1.0], [2.0 ** 40, 0.0]]), np.array([[2.0 ** 30, 1.0], [2.0 ** 40, 3.0]])
     pairs = np.array([0, 0, 1]), np.array([0, 1, 1])
     assert segment_search.pair_products(left, right, *pairs).tolist() == [2 ** 60 + 1, 2 ** 63 - 1, 2 ** 63 - 1]
+
+
+def test_archive_folders_are_named_for_tasks(spark):
+    assert web_archives.shared_folder(spark, "/data/x").startswith("file:/")
+    assert web_archives.shared_folder(spark, "s3a://bucket/x") == "s3://bucket/x"
+    assert web_archives.shared_folder(spark, "hdfs://name/x") == "hdfs://name/x"
+    with pytest.raises(ValueError, match="dbfs:/x"):
+        web_archives.shared_folder(spark, "dbfs:/x")
