@@ -240,8 +240,9 @@ def _links(lists: DataFrame, sizes: DataFrame, texts: _Texts) -> DataFrame:
     linked = F.expr("9 * common >= 4 * (size + size_)")
     links = families.select(F.col("node").alias("a"), F.col("leader").alias("b")).union(near.where(linked).select("leader", "leader_"))
 
-    # Families whose leaders are not linked, but whose members may be.  The larger one is host to the members of all the others.
-    open_ = near.where(~linked & ((F.col("extra") > 0) | (F.col("extra_") > 0)) & reach(F.col("common")))
+    # Families whose leaders are not linked, but whose members may be: they have shingles of their own, or are smaller parts
+    # of their leaders.  The larger family is host to the members of all the others.
+    open_ = near.where(~linked & reach(F.col("common")))
     turned = lambda own, other: [F.col(f"leader{own}").alias("host"), F.col(f"leader{other}").alias("leader"), "common",
                                  F.expr(f"9 * extra{own} - 4 * least{own}").alias("host_room"), F.expr(f"9 * (common + extra{other}) - 4 * least{other}").alias("room")]
     visits = stored(open_.where("members >= members_").select(turned("", "_")).union(open_.where("members < members_").select(turned("_", ""))), "visits")

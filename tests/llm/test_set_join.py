@@ -112,3 +112,14 @@ def test_derived_overlaps_are_exact():
     sets = [np.unique(rng.integers(0, 300, 200).astype(np.uint64)) for _ in range(9)]
     want = [[len(np.intersect1d(a, b)) for b in sets[5:]] for a in sets[:5]]
     assert set_join.derived_overlaps(sets[:5], sets[5:]).tolist() == want
+
+
+def test_parts_of_a_leader_reach_sets_that_it_does_not(spark):
+    """A text that is part of its family's leader adds nothing to it, but can be similar to a shorter text that the leader isn't."""
+    docs = []
+    for length in range(60, 160, 5):
+        words = [f"{length}x{i}" for i in range(length + 4)]
+        for percent in (100, 80, 64, 52):
+            docs.append((len(docs), " ".join(words[:4 - -length * percent // 100])))
+    want = expected(docs)
+    assert found(set_join.similar_sets(spark.createDataFrame(docs, "doc_id bigint, text string"))) == want
