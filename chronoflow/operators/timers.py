@@ -50,28 +50,35 @@ def early_firing_counts(kept: DataFrame, key: str, ts_col: str, size_seconds: fl
 ROWS_PER_BUCKET = 250_000
 
 
-def _many_groups(fn, keys: list[str], columns: list[str]):
-    """Run a per-group pandas function over every group of a batch in one call.
+def _many_groups(fn, keys: list[str], order: list[str], columns: list[str]):
+    """Run ``fn`` on every group of a batch in one call.
 
-    Calling pandas once per small group costs milliseconds of Arrow transfer
-    each; grouping by a hash bucket of the keys and splitting inside keeps the
-    transfer per task while the logic stays per group.
+    Groups are many and small, so the batch is sorted once, by ``keys`` and then ``order``, and each group is a slice of
+    its arrays.  ``fn`` gets the columns of a group except ``_key``, and returns the whole numbers of ``columns``.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [fn(g) for _, g in pdf.groupby(keys, sort=False)]
-        parts = [p for p in parts if len(p)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({c: [] for c in columns})
+        pdf = pdf[pdf["_key"].notna()]
+        code, names = pd.factorize(pdf["_key"])
+        values = {"_key": code, **{c: pdf[c].to_numpy() for c in pdf.columns if c != "_key"}}
+        at = np.lexsort([values[c] for c in reversed([*keys, *order])])
+        values = {c: v[at] for c, v in values.items()}
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = np.logical_or.reduce([values[k][1:] != values[k][:-1] for k in keys])
+        code, cuts = values.pop("_key"), [*np.flatnonzero(fresh).tolist(), len(at)]
+        found = [fn({c: v[a:b] for c, v in values.items()}) for a, b in zip(cuts, cuts[1:])]
+        key = names.take(np.repeat(code[cuts[:-1]], [len(f[0]) for f in found]))
+        none = np.zeros(0, np.int64)
+        return pd.DataFrame({"_key": key, **{c: np.concatenate([none, *(np.asarray(f[i], np.int64) for f in found)])
+                                             for i, c in enumerate(columns)}})
     return run
 
 
 def _segment_exits(size_us: int, seg_us: int):
     """Per (key, segment): for each possible entry row, the end of the last buffer the chain opens inside it."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t")
-        ts = pdf["_t"].to_numpy(dtype=np.int64)
-        seg = int(pdf["_seg"].iloc[0])
-        nxt = np.searchsorted(ts, ts + size_us, side="left")
-        last = np.arange(len(ts))
+    def run(group: dict[str, np.ndarray]) -> tuple:
+        ts, seg = group["_t"], int(group["_seg"][0])
+        nxt = np.searchsorted(ts, ts + size_us, side="left").tolist()
+        last = list(range(len(ts)))
         for i in range(len(ts) - 1, -1, -1):
             if nxt[i] < len(ts):
                 last[i] = last[nxt[i]]
@@ -79,46 +86,37 @@ def _segment_exits(size_us: int, seg_us: int):
         # below segment start + size, so only these rows can be entries.
         limit = seg * seg_us + size_us
         n_entries = min(len(ts), int(np.searchsorted(ts, limit, side="left")) + 1)
-        idx = np.arange(n_entries)
-        return pd.DataFrame({"_key": pdf["_key"].iloc[0], "_seg": seg, "_entry": ts[idx],
-                             "_exit": ts[last[idx]] + size_us})
+        return np.full(n_entries, seg), ts[:n_entries], ts[last[:n_entries]] + size_us
     return run
 
 
 def _choose_entries():
     """Per key, walk the segments in order and pick where each one's chain starts."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_seg", "_entry"])
-        chosen_seg, chosen_entry = [], []
-        end = None
-        for seg, grp in pdf.groupby("_seg", sort=True):
-            entries = grp["_entry"].to_numpy(dtype=np.int64)
-            exits = grp["_exit"].to_numpy(dtype=np.int64)
-            i = 0 if end is None else int(np.searchsorted(entries, end, side="left"))
-            if i >= len(entries):
-                continue
-            chosen_seg.append(seg)
-            chosen_entry.append(entries[i])
-            end = exits[i]
-        return pd.DataFrame({"_key": pdf["_key"].iloc[0], "_seg": chosen_seg, "_entry": chosen_entry})
+    def run(group: dict[str, np.ndarray]) -> tuple:
+        segs, entries, exits = group["_seg"], group["_entry"], group["_exit"]
+        cuts = [0, *(np.flatnonzero(segs[1:] != segs[:-1]) + 1).tolist(), len(segs)]
+        chosen, end = [], None
+        for a, b in zip(cuts, cuts[1:]):
+            i = a if end is None else a + int(np.searchsorted(entries[a:b], end, side="left"))
+            if i < b:
+                chosen.append(i)
+                end = exits[i]
+        return segs[chosen], entries[chosen]
     return run
 
 
 def _emit_buffers(size_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t")
-        ts = pdf["_t"].to_numpy(dtype=np.int64)
-        n = pdf["_n"].to_numpy(dtype=np.int64)
-        home = pdf["_home"].to_numpy(dtype=bool)
-        csum = np.concatenate([[0], np.cumsum(n)])
-        i = int(np.searchsorted(ts, int(pdf["_entry"].iloc[0]), side="left"))
+    def run(group: dict[str, np.ndarray]) -> tuple:
+        ts, home = group["_t"], group["_home"]
+        csum = np.concatenate([[0], np.cumsum(group["_n"])])
+        i = int(np.searchsorted(ts, group["_entry"][0], side="left"))
         starts, counts = [], []
         while i < len(ts) and home[i]:
             j = int(np.searchsorted(ts, ts[i] + size_us, side="left"))
             starts.append(ts[i])
             counts.append(csum[j] - csum[i])
             i = j
-        return pd.DataFrame({"_key": pdf["_key"].iloc[0], "_start": starts, "cnt": counts})
+        return starts, counts
     return run
 
 
@@ -155,17 +153,17 @@ def buffer_and_flush(df: DataFrame, key: str, ts_col: str, size_seconds: float =
     distinct = distinct.withColumn("_seg", F.floor(F.col("_t") / F.lit(seg_us)).cast("long"))
     seg_bucket = F.pmod(F.xxhash64("_key", "_seg"), F.lit(n_buckets)).alias("_b")
     exits = distinct.groupBy(seg_bucket).applyInPandas(
-        _many_groups(_segment_exits(size_us, seg_us), ["_key", "_seg"], ["_key", "_seg", "_entry", "_exit"]),
+        _many_groups(_segment_exits(size_us, seg_us), ["_key", "_seg"], ["_t"], ["_seg", "_entry", "_exit"]),
         f"_key {key_type}, _seg long, _entry long, _exit long")
     entries = exits.groupBy(F.pmod(F.xxhash64("_key"), F.lit(n_buckets)).alias("_b")).applyInPandas(
-        _many_groups(_choose_entries(), ["_key"], ["_key", "_seg", "_entry"]),
+        _many_groups(_choose_entries(), ["_key"], ["_seg", "_entry"], ["_seg", "_entry"]),
         f"_key {key_type}, _seg long, _entry long")
     home = distinct.withColumn("_home", F.lit(True))
     tail = (distinct.where(F.col("_t") - F.col("_seg") * F.lit(seg_us) < F.lit(size_us))
                     .withColumn("_seg", F.col("_seg") - 1).withColumn("_home", F.lit(False)))
     rows = home.unionByName(tail).join(entries, ["_key", "_seg"], "inner")
     buffers = rows.groupBy(seg_bucket).applyInPandas(
-        _many_groups(_emit_buffers(size_us), ["_key", "_seg"], ["_key", "_start", "cnt"]),
+        _many_groups(_emit_buffers(size_us), ["_key", "_seg"], ["_t"], ["_start", "cnt"]),
         f"_key {key_type}, _start long, cnt long")
     return buffers.select(F.col("_key").alias(key), micros_to_ts(F.col("_start")).alias("buffer_start"),
                           micros_to_ts(F.col("_start") + F.lit(size_us)).alias("buffer_end"), "cnt")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from chronoflow.operators.joins import interval_join, window_join
 from chronoflow.operators.ranking import leaderboard_report
-from chronoflow.operators.timers import buffer_and_flush, early_firing_counts, reminders
+from chronoflow.operators.timers import _many_groups, buffer_and_flush, early_firing_counts, reminders
 from chronoflow.operators.windows import tumbling
 from chronoflow.plans import clicks, logins, logs, sensors, ticks, visits
 from chronoflow.sources.lines import parse_click_lines, parse_tick_lines
@@ -215,3 +216,10 @@ def test_count_changelog_over_several_buckets(spark):
     log = count_changelog(spark.createDataFrame(list(enumerate(keys)), "seq long, id long"), "id", "seq", rows_per_bucket=2).collect()
     assert sum(r.is_add for r in log) == 15 and sum(not r.is_add for r in log) == 10
     assert {k: max(r.cnt for r in log if r.id == k) for k in set(keys)} == {1: 1, 2: 2, 3: 3, 4: 4, None: 5}
+
+
+def test_many_keys_share_one_call_of_the_buffers():
+    """Groups are slices of one sorted batch, whatever the order of its rows; rows without a key are left out."""
+    rows = pd.DataFrame({"_key": ["b", None, "a", "b", "a"], "_t": [7, 1, 5, 2, 3], "_seg": [0, 0, 0, 0, 1]})
+    spans = _many_groups(lambda g: ([g["_t"][0]], [g["_t"][-1]]), ["_key", "_seg"], ["_t"], ["first", "last"])(rows)
+    assert sorted(spans.itertuples(index=False, name=None)) == [("a", 3, 3), ("a", 5, 5), ("b", 2, 7)]
