@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from chronoflow.operators.ordered import previous_row, range_bucket, running_max_before, running_sum
+from chronoflow.operators.ordered import partitions_for, previous_row, range_bucket, running_max_before, running_sum
 
 
 def random_rows(seed: int, n: int = 300):
@@ -48,3 +48,8 @@ def test_scans_match_sequential(spark, seed):
         assert got_sum[seq] == sums[key]
         assert got_prev[seq] == last.get(key, "none")
         last[key] = v
+
+
+def test_partitions_follow_the_rows(spark):
+    """More rows make more partitions, not larger ones."""
+    assert [partitions_for(spark.range(n), 100) for n in (0, 100, 250, 2500)] == [1, 1, 3, 25]
