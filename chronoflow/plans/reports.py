@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoflow.functions.jsonlogs import string_field
+from chronoflow.operators.ordered import partitions_for, time_bucket
 from chronoflow.plans.activity import load_activity_rows
 from chronoflow.plans.logs import app_logs, with_parsed
 from chronoflow.session import run_dir
@@ -51,15 +52,16 @@ def purchase_paths(spark: SparkSession, root: str, slice_hours: float = 6) -> Da
     What a buyer did with an item is summed up per time slice first, so that no task scans a long history.
     """
     pair = ["user_id", "item_id"]
-    actions = read_table(spark, root, "behavior_events").where(
-        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy"))
-    actions = actions.groupBy(*pair, "behavior", "event_ts").agg(F.min("event_seq").alias("buy_seq")).withColumn(
-        "slice", F.floor(F.unix_micros("event_ts") / F.lit(int(slice_hours * 3_600_000_000))))
+    events = read_table(spark, root, "behavior_events")
+    n = partitions_for(events)
+    actions = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy"))
+    actions = actions.withColumn("slice", time_bucket("event_ts", slice_hours * 3600)).repartition(n, *pair, "slice")
+    actions = actions.groupBy(*pair, "slice", "behavior", "event_ts").agg(F.min("event_seq").alias("buy_seq"))
     when = lambda kind: F.when(F.col("behavior") == kind, F.col("event_ts"))
     steps = {"views": F.count(when("pv")), "first_view_ts": F.min(when("pv")), "last_view_ts": F.max(when("pv")), "last_cart_ts": F.max(when("cart"))}
     earlier = Window.partitionBy(*pair).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     add_up = {"views": F.sum, "first_view_ts": F.min, "last_view_ts": F.max, "last_cart_ts": F.max}
-    before = actions.groupBy(*pair, "slice").agg(*(step.alias(name) for name, step in steps.items())).select(
+    before = actions.groupBy(*pair, "slice").agg(*(step.alias(name) for name, step in steps.items())).repartition(n, *pair).select(
         *pair, "slice", *(add_up[name](name).over(earlier).alias(f"old_{name}") for name in steps))
     so_far = Window.partitionBy(*pair, "slice").orderBy("event_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     buys = actions.select("*", *(step.over(so_far).alias(name) for name, step in steps.items())).where("behavior = 'buy'")
