hot_goods_top: sort only items that can reach a window's top, in partitions that follow the clicks

Symptom: hot_goods_top spilled to disk while it ranked the items of each window and while it found out which views came late.
Evidence: over 38 million clicks (0.44 GB), 8 threads in 2.2 GB of heap, sorting every item of every window spilled 1,603 MB and the scan for late views 207 MB. That scan had 0.5 million views in the median task and 2.5 million in the largest.
Fix: an item has at least as many views in a window as in any five minutes of it, which gives a count that the top 20 must reach; items below it are left out before the sort. Late views are found in even partitions, and the number of partitions follows the number of clicks.
Effect: at 1 GB of input CPU 1276 -> 962 s, shuffle 2.20 -> 2.00 GB, spill 1.12 -> 0.00 GB, read 4.44 -> 4.60 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 1007 -> 336 MB; at 6 GB of input CPU 5680 -> 4387 s, shuffle 13.00 -> 12.52 GB, spill 9.29 -> 0.00 GB, read 27.12 -> 27.80 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 2718 -> 1107 MB; with hot keys, at 1 GB of input CPU 1054 -> 969 s, shuffle 2.06 -> 1.89 GB, spill 0.95 -> 0.00 GB, read 4.31 -> 4.48 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 973 -> 336 MB.

@@ -76,21 +76,25 @@ def _join_carry(df: DataFrame, carry: DataFrame, on: list[str], n_summary: int |
 
 def running_max_before(df: DataFrame, value_col: str | Sequence[str], order: str | Sequence[str], bucket: Column,
                        out_col: str | Sequence[str], keys: str | Sequence[str] = (),
-                       n_buckets: int | None = None) -> DataFrame:
+                       n_buckets: int | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among earlier rows (same keys); lists of both share one pass.
 
     "Earlier" means strictly before in ``order``; the first row gets null.  With
     no keys this is a stream-wide running maximum, the batch form of an
     event-time watermark.  ``n_buckets`` (when known and no keys are given)
-    bounds the summary size so that it can be broadcast.
+    bounds the summary size so that it can be broadcast.  ``partitions`` deals
+    the buckets out evenly to that many partitions, which bounds what a task
+    holds; by default Spark's settings decide.
     """
     keys, order, values, names = _cols(keys), _cols(order), _cols(value_col), _cols(out_col)
-    b = df.withColumn(BUCKET, bucket)
+    b = df.withColumn(BUCKET, bucket.cast("int") if partitions else bucket)
     inner = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     outer = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = b.groupBy(*keys, BUCKET).agg(*[F.max(v).alias(f"_carry_{i}") for i, v in enumerate(values)])
     carry = summary.select(*keys, BUCKET, *[F.max(f"_carry_{i}").over(outer).alias(f"_carry_{i}")
                                             for i in range(len(values))])
+    if partitions:
+        b = b.repartitionById(partitions, F.col(BUCKET))
     b = b.select("*", *[F.max(v).over(inner).alias(f"_inner_{i}") for i, v in enumerate(values)])
     out = _join_carry(b, carry, [*keys, BUCKET], n_buckets if not keys else None)
     out = out.withColumns({name: F.greatest(f"_inner_{i}", f"_carry_{i}") for i, name in enumerate(names)})

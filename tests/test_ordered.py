@@ -32,6 +32,8 @@ def test_scans_match_sequential(spark, seed):
     assert n_buckets > 10
 
     got_max = {r.seq: r.m for r in running_max_before(df, "v", "seq", bucket, "m", n_buckets=n_buckets).collect()}
+    dealt = running_max_before(df, "v", "seq", bucket, "m", n_buckets=n_buckets, partitions=3)
+    assert {r.seq: r.m for r in dealt.collect()} == got_max and dealt.rdd.getNumPartitions() == 3
     got_sum = {r.seq: r.s for r in running_sum(df, F.coalesce("v", F.lit(0)), "seq", bucket, "s",
                                                 keys="key").collect()}
     got_prev = {r.seq: (r.p.v if r.p is not None else "none")
