@@ -39,6 +39,8 @@ COUNTERS, PARTS = 1 << 20, 64
 ROUNDS = 2
 #: Most sets of each family that one comparison of two open families holds.
 BLOCK = 256
+#: So many blocks of one shingle's list meet all the others of that list in one group.
+CROWD = 64
 #: Up to so many rows of ids are sent to all executors; more are joined by a shuffle.
 MOST_SENT = 500_000
 #: Everything but space, tab, line feed, vertical tab, form feed and carriage return.
@@ -210,6 +212,19 @@ def _families(lists: DataFrame, sizes: DataFrame, texts: _Texts) -> DataFrame:
     return found
 
 
+def meetings(blocks: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Each two of ``blocks`` with the same token and leader < leader_; the second one's columns end in ``_``.
+
+    The pairs of a token grow with the square of its blocks.  So the blocks of a frequent token are dealt into parts of
+    about ``crowd``, and each part meets all blocks of the token in a group of its own, which any task can take.
+    """
+    crowded = stored(blocks.groupBy("token").agg(F.ceil(F.count("*") / crowd).alias("parts")).where("parts > 1"), "crowded")
+    dealt = blocks.join(F.broadcast(crowded) if crowded.count() <= MOST_SENT else crowded, "token", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    left = dealt.withColumn("part", F.pmod(F.xxhash64("leader", "size"), "parts")).drop("parts")
+    right = dealt.select("token", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), *(F.col(c).alias(f"{c}_") for c in blocks.columns if c != "token"))
+    return left.join(right, ["token", "part"]).where("leader < leader_").drop("part")
+
+
 def _links(lists: DataFrame, sizes: DataFrame, texts: _Texts) -> DataFrame:
     """Links (a, b) that connect whatever similar sets connect."""
     families = _families(lists, sizes, texts)
@@ -222,12 +237,11 @@ def _links(lists: DataFrame, sizes: DataFrame, texts: _Texts) -> DataFrame:
     blocks = lists.select("token", "node", "position").join(members, "node").join(leaders.select("leader", (F.col("members") == 1).alias("alone")), "leader")
     blocks = stored(blocks.groupBy("token", "leader", "size", "alone").agg(
         F.min("position").alias("first"), F.max("position").alias("last"), F.max(F.col("node") == F.col("leader")).alias("own")), "blocks")
-    right = blocks.select("token", *(F.col(c).alias(f"{c}_") for c in blocks.columns if c != "token"))
     fits = F.expr("5 * size >= 4 * size_ AND 5 * size_ >= 4 * size"
                   " AND 9 * least(size - greatest(first - last_, 0), size_ - greatest(first_ - last, 0)) >= 4 * (size + size_)")
     # What the leaders of larger families share counts even where their own sets don't fit.
     both = F.expr("own AND own_")
-    near = blocks.join(right, "token").where((F.col("leader") < F.col("leader_")) & (fits | both & ~F.expr("alone AND alone_")))
+    near = meetings(blocks).where(fits | both & ~F.expr("alone AND alone_"))
     near = near.groupBy("leader", "leader_").agg(F.count_if(both).alias("met"), F.max(fits).alias("fits")).where("fits").drop("fits")
     near = near.join(leaders, "leader").join(leaders.select(*(F.col(c).alias(f"{c}_") for c in leaders.columns)), "leader_")
     # Beyond the shingles under which both leaders are posted, they share at most what one of them is not posted under.

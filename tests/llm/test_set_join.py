@@ -123,3 +123,16 @@ def test_parts_of_a_leader_reach_sets_that_it_does_not(spark):
             docs.append((len(docs), " ".join(words[:4 - -length * percent // 100])))
     want = expected(docs)
     assert found(set_join.similar_sets(spark.createDataFrame(docs, "doc_id bigint, text string"))) == want
+
+
+def test_blocks_of_a_frequent_shingle_meet_in_parts(spark):
+    """Made-up blocks: token 1 is in 40 of them, token 2 in three, token 3 in one, and one leader has blocks of two sizes."""
+    rows = [(1, i // 2, i % 2) for i in range(40)] + [(2, 5, 0), (2, 6, 0), (2, 7, 0), (3, 9, 0)]
+    blocks = spark.createDataFrame(rows, "token bigint, leader bigint, size bigint")
+    want = sorted((t, a, m, b, n) for t, a, m in rows for u, b, n in rows if t == u and a < b)
+    for crowd in (1, 8, 100):
+        met = set_join.meetings(blocks, crowd)
+        assert sorted(map(tuple, met.select("token", "leader", "size", "leader_", "size_").collect())) == want
+    # No group of the join holds all pairs of the frequent token.
+    plan = set_join.meetings(blocks, 8)._jdf.queryExecution().optimizedPlan().toString()
+    assert "part" in next(line for line in plan.splitlines() if "Join Inner" in line)
